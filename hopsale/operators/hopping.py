@@ -6,21 +6,24 @@ epoch and is half-open: an event at ``t`` belongs to every window with
 every five seconds).
 
 Expanding each event into all of its windows and aggregating would shuffle
-``size / slide`` times the input. Instead each event contributes two *change
-points* per key: ``+q`` at its first window start and ``-q`` at the start after
-its last one. The window sums of a key are then the running sum of its change
-points in time order, constant between consecutive change points. Rows are only
-generated for the windows that hold data, after all shuffles.
+``size / slide`` rows per event. Instead each event contributes *change
+points*: ``+q`` at its first window start and ``-q`` at the start after its
+last one. The window sums of a key are the running sum of its change points in
+time order, constant between consecutive change points, so rows are generated
+only for windows that hold data, after all shuffles.
 
 Scale properties:
 
-* change points are pre-aggregated per (key, time) with map-side partial
-  aggregation, so a hot key costs no more than its distinct window boundaries;
-* running sums are computed per (key, time chunk) with the carry-in from
-  earlier chunks taken from a small per-chunk summary, so no task ever holds a
-  key's whole history, only ``2 * chunk / slide`` change points at most;
-* the final expansion is a narrow ``explode`` of each segment (at most
-  ``size / slide`` windows) into output rows.
+* window starts are grouped in fixed time chunks (default one hour). An
+  event's span of window starts is cut at chunk boundaries, so each
+  (key, chunk) group is self-contained: no carry-in from earlier chunks and no
+  task ever holds more than one chunk of one key's change points;
+* change points are pre-aggregated per (key, chunk, time) with map-side
+  partial aggregation, so a hot key costs no more than its distinct window
+  boundaries;
+* the final expansion is a narrow ``explode`` of each run of equal sums into
+  output rows; runs can be repartitioned (e.g. by category and chunk) before
+  that expansion so that window-level rows never cross the network.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DAY_MS = 86_400_000
+HOUR_MS = 3_600_000
 
 
 def _floor_to(x: Column, step: int) -> Column:
@@ -43,74 +46,50 @@ def window_span(t: Column, size_ms: int, slide_ms: int) -> tuple[Column, Column]
 
 
 def change_points(facts: DataFrame, key: str, t: Column, q: Column,
-                  size_ms: int, slide_ms: int) -> DataFrame:
-    """Per-event change points ``(key, at, dq, dn)``, not yet aggregated."""
+                  size_ms: int, slide_ms: int, chunk_ms: int = HOUR_MS) -> DataFrame:
+    """Per-event change points ``(key, chunk, at, dq, dn)``, pre-aggregated.
+
+    The span ``[first, last + slide)`` of an event's window starts is cut at
+    multiples of ``chunk_ms``; every piece adds ``+q`` (and one live event) at
+    its start and removes them at its end, inside its own chunk.
+    """
     first, last = window_span(t, size_ms, slide_ms)
+    end = last + slide_ms
+    base = facts.select(F.col(key), first.alias("_first"), end.alias("_end"),
+                        q.cast("long").alias("_q"))
+    chunk = F.explode(F.sequence(_floor_to(F.col("_first"), chunk_ms),
+                                 _floor_to(F.col("_end") - slide_ms, chunk_ms),
+                                 F.lit(chunk_ms).cast("long")))
+    pieces = base.select(key, "_first", "_end", "_q", chunk.alias("chunk"))
+    lo = F.greatest(F.col("_first"), F.col("chunk"))
+    hi = F.least(F.col("_end"), F.col("chunk") + chunk_ms)
+    one = F.lit(1).cast("long")
     points = F.array(
-        F.struct(first.alias("at"), q.cast("long").alias("dq"), F.lit(1).cast("long").alias("dn")),
-        F.struct((last + slide_ms).alias("at"), (-q).cast("long").alias("dq"),
-                 F.lit(-1).cast("long").alias("dn")),
+        F.struct(lo.alias("at"), F.col("_q").alias("dq"), one.alias("dn")),
+        F.struct(hi.alias("at"), (-F.col("_q")).alias("dq"), (-one).alias("dn")),
     )
-    return facts.select(F.col(key), F.inline(points))
-
+    return (pieces.select(key, "chunk", F.inline(points))
+            .groupBy(key, "chunk", "at")
+            .agg(F.sum("dq").alias("dq"), F.sum("dn").alias("dn")))
 
-def segments(points: DataFrame, key: str, slide_ms: int,
-             chunk_ms: int = DAY_MS, marks: DataFrame | None = None) -> DataFrame:
-    """Runs of windows with equal sums, per key.
 
-    ``points``: ``key, at, dq, dn`` change points (``at`` a multiple of
-    ``slide_ms``). ``marks`` (optional): ``key, at, mark`` rows whose struct
-    ``mark`` takes effect from window start ``at`` on (for example an item
-    version); they split runs and the mark in force is carried to each run.
+def segments(points: DataFrame, key: str) -> DataFrame:
+    """Runs of window starts with equal sums, per key and chunk.
 
-    Output: ``key, seg_start, seg_end, quantity, live`` (and ``mark``), one row
-    per run ``[seg_start, seg_end)`` of window starts where ``live`` (number
-    of events in the window) is positive.
+    ``points``: ``key, chunk, at, dq, dn`` from :func:`change_points`.
+    Output: ``key, chunk, seg_start, seg_end, quantity, live``, one row per run
+    ``[seg_start, seg_end)`` of window starts whose windows hold ``live > 0``
+    events summing to ``quantity``.
     """
-    ck = "_chunk"
-    pts = points.withColumn(ck, _floor_to(F.col("at"), chunk_ms))
-    aggs = [F.sum("dq").alias("dq"), F.sum("dn").alias("dn")]
-    if marks is not None:
-        # A mark is a change point with no quantity; the latest mark at a time wins.
-        mk = marks.select(F.col(key), F.col("at"), F.lit(0).cast("long").alias("dq"),
-                          F.lit(0).cast("long").alias("dn"), F.col("mark"),
-                          F.col("mark_order"))
-        pts = (pts.withColumn("mark", F.lit(None).cast(marks.schema["mark"].dataType))
-               .withColumn("mark_order", F.lit(None).cast(marks.schema["mark_order"].dataType))
-               .unionByName(mk.withColumn(ck, _floor_to(F.col("at"), chunk_ms))))
-        aggs.append(F.max_by("mark", "mark_order").alias("mark"))
-        aggs.append(F.max("mark_order").alias("mark_order"))
-    ev = pts.groupBy(key, ck, "at").agg(*aggs)
-
-    # Per-chunk summary and the carry-in from the key's earlier chunks.
-    s_aggs = [F.sum("dq").alias("cq"), F.sum("dn").alias("cn"), F.min("at").alias("c_first")]
-    if marks is not None:
-        s_aggs.append(F.max_by("mark", "mark_order").alias("c_mark"))
-    summary = ev.groupBy(key, ck).agg(*s_aggs)
-    wk = Window.partitionBy(key).orderBy(ck)
-    before = wk.rowsBetween(Window.unboundedPreceding, -1)
-    carry = [
-        F.coalesce(F.sum("cq").over(before), F.lit(0)).alias("carry_q"),
-        F.coalesce(F.sum("cn").over(before), F.lit(0)).alias("carry_n"),
-        F.lead("c_first").over(wk).alias("next_at"),
-    ]
-    if marks is not None:
-        carry.append(F.last("c_mark", ignorenulls=True).over(before).alias("carry_mark"))
-    summary = summary.select(key, ck, *carry)
-
-    wc = Window.partitionBy(key, ck).orderBy("at")
-    upto = wc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cols = [
-        F.col(key),
+    w = Window.partitionBy(key, "chunk").orderBy("at")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = points.select(
+        F.col(key), "chunk",
         F.col("at").alias("seg_start"),
-        F.coalesce(F.lead("at").over(wc), F.col("next_at")).alias("seg_end"),
-        (F.col("carry_q") + F.sum("dq").over(upto)).alias("quantity"),
-        (F.col("carry_n") + F.sum("dn").over(upto)).alias("live"),
-    ]
-    if marks is not None:
-        cols.append(F.coalesce(F.last("mark", ignorenulls=True).over(upto),
-                               F.col("carry_mark")).alias("mark"))
-    runs = ev.join(summary, [key, ck]).select(*cols)
+        F.lead("at").over(w).alias("seg_end"),
+        F.sum("dq").over(upto).alias("quantity"),
+        F.sum("dn").over(upto).alias("live"),
+    )
     return runs.where(F.col("live") > 0)
 
 
@@ -121,9 +100,17 @@ def explode_segments(runs: DataFrame, slide_ms: int) -> DataFrame:
     return runs.withColumn("window_start", F.explode(starts)).drop("seg_start", "seg_end")
 
 
+def window_runs(facts: DataFrame, key: str, t: Column, q: Column, size_ms: int,
+                slide_ms: int, chunk_ms: int = HOUR_MS) -> DataFrame:
+    """Runs of equal window sums per key (see :func:`segments`)."""
+    if chunk_ms % slide_ms:
+        raise ValueError("chunk_ms must be a multiple of slide_ms")
+    return segments(change_points(facts, key, t, q, size_ms, slide_ms, chunk_ms), key)
+
+
 def hopping_sums(facts: DataFrame, key: str, t: Column, q: Column,
                  size_ms: int, slide_ms: int, positive_only: bool = False,
-                 chunk_ms: int = DAY_MS) -> DataFrame:
+                 chunk_ms: int = HOUR_MS) -> DataFrame:
     """Per key and window holding at least one event: the summed quantity.
 
     Output: ``key, window_start, window_end, quantity`` (bigint, any sign
@@ -135,8 +122,7 @@ def hopping_sums(facts: DataFrame, key: str, t: Column, q: Column,
         out = (facts.groupBy(F.col(key), ws.alias("window_start"))
                .agg(F.sum(q.cast("long")).alias("quantity")))
     else:
-        runs = segments(change_points(facts, key, t, q, size_ms, slide_ms),
-                        key, slide_ms, chunk_ms)
+        runs = window_runs(facts, key, t, q, size_ms, slide_ms, chunk_ms)
         if positive_only:
             runs = runs.where(F.col("quantity") > 0)
         out = explode_segments(runs, slide_ms).select(key, "window_start", "quantity")

@@ -74,32 +74,43 @@ def _priced(rows: DataFrame) -> DataFrame:
     return rows.withColumn("total", F.col("quantity") * F.col("price"))
 
 
+def _sales_runs(facts: DataFrame, items: DataFrame, size_ms: int, slide_ms: int,
+                priced_only: bool, chunk_ms: int) -> DataFrame:
+    """Runs of equal positive window sums per item, with the item's attributes.
+
+    The item table is joined to runs, before they are expanded into windows,
+    so the join moves a small fraction of the output rows.
+    """
+    it = items.select("item_name", *ITEM_ATTRS)
+    if priced_only:
+        it = it.where(F.col("price").isNotNull())
+    runs = hopping.window_runs(facts, "item_name", F.col("t"), F.col("quantity"),
+                               size_ms, slide_ms, chunk_ms)
+    runs = runs.where(F.col("quantity") > 0)
+    return runs.join(it, "item_name", "inner" if priced_only else "left")
+
+
 def windowed_sales(facts: DataFrame, items: DataFrame,
                    size_ms: int = schemas.WINDOW_SIZE_MS,
                    slide_ms: int = schemas.WINDOW_SLIDE_MS,
-                   priced_only: bool = False) -> DataFrame:
+                   priced_only: bool = False,
+                   chunk_ms: int = hopping.HOUR_MS) -> DataFrame:
     """Per item and window: quantity (> 0 only), category, price and revenue.
 
     ``facts``: ``item_name, t, quantity``. ``items``: ``item_name, category,
     price`` (the current item table). ``total = quantity * price`` is one double
-    multiplication of the whole window sum. The item attributes are joined to
-    runs of windows before they are expanded, so the join moves a small
-    fraction of the output rows. With ``priced_only`` items without a price are
-    dropped early (they can never be ranked).
+    multiplication of the whole window sum. With ``priced_only`` items without
+    a price are dropped early (they can never be ranked).
     """
-    it = items.select("item_name", *ITEM_ATTRS)
-    if priced_only:
-        it = it.where(F.col("price").isNotNull())
-    how = "inner" if priced_only else "left"
     if size_ms == slide_ms:
+        it = items.select("item_name", *ITEM_ATTRS)
+        if priced_only:
+            it = it.where(F.col("price").isNotNull())
         sums = hopping.hopping_sums(facts, "item_name", F.col("t"), F.col("quantity"),
                                     size_ms, slide_ms, positive_only=True)
-        out = sums.join(it, "item_name", how)
+        out = sums.join(it, "item_name", "inner" if priced_only else "left")
     else:
-        pts = hopping.change_points(facts, "item_name", F.col("t"), F.col("quantity"),
-                                    size_ms, slide_ms)
-        runs = hopping.segments(pts, "item_name", slide_ms).where(F.col("quantity") > 0)
-        runs = runs.join(it, "item_name", how)
+        runs = _sales_runs(facts, items, size_ms, slide_ms, priced_only, chunk_ms)
         out = hopping.explode_segments(runs, slide_ms).withColumn(
             "window_end", F.col("window_start") + size_ms)
     return _priced(out).select(*schemas.WINDOWED_SALES_COLUMNS)
@@ -111,6 +122,27 @@ def leaderboard(sales: DataFrame, top_n: int | None = schemas.TOP_N) -> DataFram
         *schemas.LEADERBOARD_COLUMNS)
 
 
+def ranked_window_sales(facts: DataFrame, items: DataFrame,
+                        top_n: int | None = schemas.TOP_N,
+                        size_ms: int = schemas.WINDOW_SIZE_MS,
+                        slide_ms: int = schemas.WINDOW_SLIDE_MS,
+                        chunk_ms: int = hopping.HOUR_MS) -> DataFrame:
+    """Leaderboard of every window: revenue rank per (window, category).
+
+    Runs of equal sums are repartitioned by (category, chunk) and only then
+    expanded into windows, so the ranking sorts window rows inside the task
+    that produced them: the shuffle moves runs, not windows. A (category,
+    chunk) group holds at most the category's items times ``chunk / slide``
+    windows, whatever the order volume.
+    """
+    runs = _sales_runs(facts, items, size_ms, slide_ms, True, chunk_ms)
+    runs = runs.repartition("category", "chunk")
+    rows = _priced(hopping.explode_segments(runs, slide_ms)
+                   .withColumn("window_end", F.col("window_start") + size_ms))
+    ranked = rank_by_revenue(rows, ["category", "chunk", "window_start"], top_n)
+    return ranked.select(*schemas.LEADERBOARD_COLUMNS)
+
+
 def trailing_sales(facts: DataFrame, items: DataFrame, tick_ms: int,
                    size_ms: int = schemas.WINDOW_SIZE_MS) -> DataFrame:
     """Item sales over the window ``[tick - size, tick)``: one filter and one

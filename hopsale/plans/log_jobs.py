@@ -177,16 +177,14 @@ def windowed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 5 s tick: top 10 items by revenue per category over the trailing hour."""
-    s = sales.windowed_sales(countable(spark, data_dir), items_latest(spark, data_dir),
-                             priced_only=True)
-    return sales.leaderboard(s, schemas.TOP_N)
+    return sales.ranked_window_sales(countable(spark, data_dir), items_latest(spark, data_dir),
+                                     schemas.TOP_N)
 
 
 def windowed_sales_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windowed sales of priced items with their revenue rank, no cut."""
-    s = sales.windowed_sales(countable(spark, data_dir), items_latest(spark, data_dir),
-                             priced_only=True)
-    return sales.leaderboard(s, None)
+    return sales.ranked_window_sales(countable(spark, data_dir), items_latest(spark, data_dir),
+                                     None)
 
 
 def hourly_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:

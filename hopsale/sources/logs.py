@@ -10,44 +10,72 @@ quarantined, never both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopsale import schemas
-from hopsale.functions.json_codec import decode_fields, parse_object, payload_text
+from hopsale.functions.json_codec import decode_fields, json_field, parse_object, payload_text
 
 RECORD_ID = ["topic", "partition", "offset"]
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Spread a scan over the cluster when its input has too few splits.
+
+    Decoding is CPU-bound and narrow, so its parallelism is the number of
+    input splits. A table stored as a few large row groups would decode on a
+    few cores; it is then hash-partitioned on ``keys`` to the default
+    parallelism. Hashing on the record id also places copies of a record in
+    the same task, so the later de-duplication needs no further shuffle.
+    Inputs that already have enough splits are left untouched and are
+    de-duplicated after decoding, when rows are narrow.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, *keys)
+    return df
+
+
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of a log table (parquet, envelope schema)."""
-    return spark.read.parquet(path)
+    return spread(spark.read.parquet(path), RECORD_ID)
 
 
 def distinct_records(log: DataFrame) -> DataFrame:
-    """One row per record: copies share topic, partition and offset."""
-    return log.dropDuplicates(RECORD_ID)
+    """One row per record.
+
+    A record that landed twice has equal topic, partition and offset and is
+    an identical row, so whole-row ``distinct`` removes the copies. Unlike a
+    keyed de-duplication it needs no per-group buffer of the other columns
+    and runs as a hash aggregation with map-side partial de-duplication.
+    """
+    return log.distinct()
 
 
-def _decoded(log: DataFrame, fields, with_deletes: bool) -> DataFrame:
-    """Decode payloads into typed columns plus the ``_kind`` of each record.
+def _parsed(log: DataFrame) -> DataFrame:
+    """Envelope columns plus the payload parsed once: ``_v`` (variant),
+    ``_obj`` (the payload is one JSON object) and ``_null`` (null payload).
 
-    ``_kind`` is ``record`` (a decoded object), ``delete`` (null value, only
-    when ``with_deletes``), ``null_value`` or ``malformed``.
+    Later steps only reference these columns, so the optimizer never copies
+    the parse into a filter and each payload is parsed exactly once.
     """
     text = payload_text(F.col("value"))
     v, is_object = parse_object(text)
-    kind = (F.when(F.col("value").isNull(),
-                   F.lit("delete" if with_deletes else "null_value"))
-            .when(is_object, F.lit("record"))
-            .otherwise(F.lit("malformed")))
     return log.select(
         "topic", "partition", "offset",
         F.col("key").cast("string").alias("key"),
-        kind.alias("_kind"),
-        *decode_fields(v, fields),
-        F.col("timestamp").alias("record_ts"),
-    )
+        F.col("value").isNull().alias("_null"),
+        v.alias("_v"), is_object.alias("_obj"),
+        F.col("timestamp").alias("record_ts"))
+
+
+def _keep(condition: Column, *cols: Column) -> Column:
+    """Zero or one struct of ``cols`` per row, for ``explode``.
+
+    Dropping rows through a generator instead of a filter keeps the decode
+    from being re-evaluated inside a pushed-down predicate.
+    """
+    return F.explode(F.when(condition, F.array(F.struct(*cols)))).alias("_r")
 
 
 def decode_orders(log: DataFrame) -> DataFrame:
@@ -55,23 +83,25 @@ def decode_orders(log: DataFrame) -> DataFrame:
 
     Columns: partition, offset, key, user_name, item_name, transaction_ts,
     quantity, record_ts. Two records with equal key and value stay two orders.
-    The decode runs before de-duplication so the shuffle carries narrow rows.
     """
-    d = _decoded(log, schemas.ORDER_FIELDS, with_deletes=False)
-    d = d.where(F.col("_kind") == "record")
+    p = _parsed(log)
+    d = p.select("topic", "partition", "offset", "key", "record_ts",
+                 _keep(F.col("_obj"), *decode_fields(F.col("_v"), schemas.ORDER_FIELDS)))
+    d = d.select("*", "_r.*").drop("_r")
     return distinct_records(d).select(
         "partition", "offset", "key", "user_name", "item_name",
         "transaction_ts", "quantity", "record_ts")
 
 
 def _decode_changelog(log: DataFrame, fields) -> DataFrame:
-    d = _decoded(log, fields, with_deletes=True)
-    d = d.where(F.col("_kind").isin("record", "delete"))
+    p = _parsed(log)
+    d = p.select("topic", "partition", "offset", "key", "record_ts",
+                 _keep(F.col("_obj") | F.col("_null"), F.col("_null").alias("is_delete"),
+                       *decode_fields(F.col("_v"), fields)))
+    d = d.select("*", "_r.*").drop("_r")
     cols = [c for c, _, _ in fields]
     return distinct_records(d).select(
-        "partition", "offset", "key",
-        (F.col("_kind") == "delete").alias("is_delete"),
-        *cols, "record_ts")
+        "partition", "offset", "key", "is_delete", *cols, "record_ts")
 
 
 def decode_users(log: DataFrame) -> DataFrame:
@@ -95,17 +125,16 @@ def quarantine(log: DataFrame, deletes_allowed: bool) -> DataFrame:
     (``deletes_allowed``) a null value is a valid delete and is not listed.
     """
     text = payload_text(F.col("value"))
-    _, is_object = parse_object(text)
-    reason = (F.when(F.col("value").isNull(),
-                     F.lit(None if deletes_allowed else "null_value"))
-              .when(~is_object, F.lit("malformed")))
-    bad = log.select(
-        "topic", "partition", "offset",
-        F.col("key").cast("string").alias("key"),
-        text.alias("value"),
-        reason.cast("string").alias("reason"),
-    ).where(F.col("reason").isNotNull())
-    return distinct_records(bad)
+    p = log.select("topic", "partition", "offset",
+                   F.col("key").cast("string").alias("key"),
+                   text.alias("_text"), F.col("value").isNull().alias("_null"))
+    p = p.withColumn("_obj", parse_object(F.col("_text"))[1])
+    reason = (F.when(F.col("_null"), F.lit(None if deletes_allowed else "null_value"))
+              .when(~F.col("_obj"), F.lit("malformed")))
+    bad = p.select("topic", "partition", "offset", "key",
+                   _keep(reason.isNotNull(), F.col("_text").alias("value"),
+                         reason.cast("string").alias("reason")))
+    return distinct_records(bad.select("topic", "partition", "offset", "key", "_r.*"))
 
 
 def log_quarantine(order_log: DataFrame, user_log: DataFrame,
@@ -124,21 +153,18 @@ def event_time(order_log: DataFrame, user_log: DataFrame,
     (not deletes) get the fixed dimension times; every other record (null or
     malformed payload, order without a time) falls back to the record time.
     """
-    def stamped(log, fields, fixed_ms, with_deletes):
-        d = _decoded(log, fields, with_deletes=with_deletes)
+    def stamped(log, fixed_ms):
+        p = _parsed(log)
         if fixed_ms is None:
-            ms = F.when(F.col("_kind") == "record", F.col("transaction_ts"))
+            ms = F.when(F.col("_obj"), json_field(F.col("_v"), "transactionTs", "bigint"))
         else:
-            ms = F.when(F.col("_kind") == "record", F.lit(fixed_ms))
+            ms = F.when(F.col("_obj"), F.lit(fixed_ms))
         et = F.coalesce(F.timestamp_millis(ms), F.col("record_ts"))
-        return distinct_records(d.select("topic", "partition", "offset",
-                                         et.alias("event_time")))
-
-    return (stamped(order_log, schemas.ORDER_FIELDS, None, False)
-            .unionByName(stamped(user_log, schemas.USER_FIELDS,
-                                 schemas.USER_EVENT_TIME_MS, True))
-            .unionByName(stamped(item_log, schemas.ITEM_FIELDS,
-                                 schemas.ITEM_EVENT_TIME_MS, True)))
+        return distinct_records(p.select("topic", "partition", "offset", et.alias("event_time")))
+
+    return (stamped(order_log, None)
+            .unionByName(stamped(user_log, schemas.USER_EVENT_TIME_MS))
+            .unionByName(stamped(item_log, schemas.ITEM_EVENT_TIME_MS)))
 
 
 def scan_partition(log: DataFrame, partitions: list[int] | None = None) -> DataFrame:
