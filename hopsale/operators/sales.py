@@ -111,6 +111,7 @@ def windowed_sales(facts: DataFrame, items: DataFrame,
         out = sums.join(it, "item_name", "inner" if priced_only else "left")
     else:
         runs = _sales_runs(facts, items, size_ms, slide_ms, priced_only, chunk_ms)
+        runs = runs.repartition(hopping.expansion_parallelism(runs), "item_name", "chunk")
         out = hopping.explode_segments(runs, slide_ms).withColumn(
             "window_end", F.col("window_start") + size_ms)
     return _priced(out).select(*schemas.WINDOWED_SALES_COLUMNS)
@@ -136,10 +137,10 @@ def ranked_window_sales(facts: DataFrame, items: DataFrame,
     windows, whatever the order volume.
     """
     runs = _sales_runs(facts, items, size_ms, slide_ms, True, chunk_ms)
-    runs = runs.repartition("category", "chunk")
+    runs = runs.repartition(hopping.expansion_parallelism(runs), "category", "chunk")
     rows = _priced(hopping.explode_segments(runs, slide_ms)
                    .withColumn("window_end", F.col("window_start") + size_ms))
-    ranked = rank_by_revenue(rows, ["category", "chunk", "window_start"], top_n)
+    ranked = rank_by_revenue(rows, ["window_start", "category", "chunk"], top_n)
     return ranked.select(*schemas.LEADERBOARD_COLUMNS)
 
 
