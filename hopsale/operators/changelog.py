@@ -102,3 +102,77 @@ def asof_join(facts: DataFrame, fact_key: Column, fact_ms: Column,
         out = out.withColumn(prefix + a, F.when(~F.col("_rec.is_delete"), F.col("_rec." + a)))
     return out.drop("_k", "_t", "_lfrom", "_lrec", "_ck", "from_ms", "to_ms",
                     "_crec", "_cb", "_fb", "_rec")
+
+
+def _ceil_to(x: Column, step: int) -> Column:
+    return x + F.pmod(-x, F.lit(step))
+
+
+def asof_split_runs(runs: DataFrame, key: str, intervals: DataFrame, attrs: list[str],
+                    lead_ms: int, slide_ms: int, bucket_ms: int = 86_400_000) -> DataFrame:
+    """Attach point-in-time attributes to runs of window starts, splitting runs.
+
+    ``runs`` holds ``key, chunk, seg_start, seg_end`` and any other columns:
+    each row stands for the window starts ``seg_start, seg_start + slide, ...``
+    below ``seg_end``. Window start ``s`` takes the record in force at instant
+    ``s + lead_ms`` (for a window that sees the record current just before
+    its end, ``lead_ms = size - 1``). A run is cut wherever that record
+    changes, so every output row is a sub-run with one set of attributes; the
+    rows of a run cover its window starts exactly once. Starts before the key's
+    first record, a delete in force, or a key without records give nulls.
+
+    The lookup works on runs, never on single windows, and with the same two
+    bounded equi-joins as :func:`asof_join`: the key's open-ended last record
+    and first time join on the key alone (one row per key), closed intervals
+    join on (key, ``bucket_ms`` bucket of window starts). ``bucket_ms`` must be
+    a multiple of the runs' chunk length.
+    """
+    rec = F.struct(*[F.col(c) for c in ["is_delete"] + attrs])
+    null_rec = F.lit(None).cast(intervals.select(rec.alias("r")).schema["r"].dataType)
+
+    def first_start(c: str) -> Column:
+        """First window start whose lookup instant is at or after ``c``."""
+        return _ceil_to(F.col(c) - lead_ms, slide_ms)
+
+    per_key = (intervals.groupBy(F.col("key").alias("_pk"))
+               .agg(F.min("from_ms").alias("_first"),
+                    F.max_by(F.struct(F.col("from_ms").alias("from_ms"), rec.alias("rec")),
+                             F.struct("from_ms", "offset")).alias("_last")))
+    r1 = runs.join(per_key, runs[key] == per_key["_pk"], "left")
+    known = F.col("_pk").isNotNull()
+    prefix_end = F.when(known, F.least(F.col("seg_end"), first_start("_first"))) \
+        .otherwise(F.col("seg_end"))
+    last_lo = F.when(known, F.greatest(F.col("seg_start"), first_start("_last.from_ms")))
+    pieces = F.array(
+        F.struct(F.col("seg_start").alias("_lo"), prefix_end.alias("_hi"),
+                 null_rec.alias("_rec")),
+        F.struct(last_lo.alias("_lo"), F.col("seg_end").alias("_hi"),
+                 F.col("_last.rec").alias("_rec")),
+    )
+    base_cols = [c for c in runs.columns if c not in ("seg_start", "seg_end")]
+    head = (r1.select(*base_cols, F.inline(pieces))
+            .where(F.col("_lo") < F.col("_hi")))
+
+    lo_c, hi_c = first_start("from_ms"), first_start("to_ms")
+    closed = (intervals.where(~F.col("is_last"))
+              .select(F.col("key").alias("_ck"), lo_c.alias("_clo"), hi_c.alias("_chi"),
+                      rec.alias("_crec"))
+              .where(F.col("_clo") < F.col("_chi")))
+    closed = closed.withColumn("_cb", F.explode(F.sequence(
+        F.col("_clo") - F.pmod(F.col("_clo"), F.lit(bucket_ms)),
+        (F.col("_chi") - 1) - F.pmod(F.col("_chi") - 1, F.lit(bucket_ms)),
+        F.lit(bucket_ms).cast("long"))))
+    rb = runs.withColumn("_rb", F.col("chunk") - F.pmod(F.col("chunk"), F.lit(bucket_ms)))
+    cond = ((rb[key] == closed["_ck"]) & (rb["_rb"] == closed["_cb"])
+            & (closed["_clo"] < rb["seg_end"]) & (rb["seg_start"] < closed["_chi"]))
+    mid = (rb.join(closed, cond, "inner")
+           .select(*base_cols,
+                   F.greatest(F.col("seg_start"), F.col("_clo")).alias("_lo"),
+                   F.least(F.col("seg_end"), F.col("_chi")).alias("_hi"),
+                   F.col("_crec").alias("_rec")))
+
+    out = head.unionByName(mid)
+    cols = [F.col(c) for c in base_cols] + [F.col("_lo").alias("seg_start"),
+                                            F.col("_hi").alias("seg_end")]
+    cols += [F.when(~F.col("_rec.is_delete"), F.col("_rec." + a)).alias(a) for a in attrs]
+    return out.select(*cols)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopsale import schemas
-from hopsale.operators import hopping
+from hopsale.operators import changelog, hopping
 from hopsale.operators.ranking import rank_by_revenue
 
 ITEM_ATTRS = ["category", "price"]
@@ -74,35 +74,46 @@ def _priced(rows: DataFrame) -> DataFrame:
     return rows.withColumn("total", F.col("quantity") * F.col("price"))
 
 
-def _sales_runs(facts: DataFrame, items: DataFrame, size_ms: int, slide_ms: int,
-                priced_only: bool, chunk_ms: int) -> DataFrame:
+def _sales_runs(facts: DataFrame, items: DataFrame | None, size_ms: int, slide_ms: int,
+                priced_only: bool, chunk_ms: int,
+                item_history: DataFrame | None = None) -> DataFrame:
     """Runs of equal positive window sums per item, with the item's attributes.
 
     The item table is joined to runs, before they are expanded into windows,
-    so the join moves a small fraction of the output rows.
+    so the join moves a small fraction of the output rows. With
+    ``item_history`` (validity intervals of the item changelog) each window
+    takes the item version current just before its end instead, and runs are
+    cut where that version changes.
     """
-    it = items.select("item_name", *ITEM_ATTRS)
-    if priced_only:
-        it = it.where(F.col("price").isNotNull())
     runs = hopping.window_runs(facts, "item_name", F.col("t"), F.col("quantity"),
                                size_ms, slide_ms, chunk_ms)
     runs = runs.where(F.col("quantity") > 0)
+    if item_history is not None:
+        out = changelog.asof_split_runs(runs, "item_name", item_history, ITEM_ATTRS,
+                                        size_ms - 1, slide_ms)
+        return out.where(F.col("price").isNotNull()) if priced_only else out
+    it = items.select("item_name", *ITEM_ATTRS)
+    if priced_only:
+        it = it.where(F.col("price").isNotNull())
     return runs.join(it, "item_name", "inner" if priced_only else "left")
 
 
-def windowed_sales(facts: DataFrame, items: DataFrame,
+def windowed_sales(facts: DataFrame, items: DataFrame | None,
                    size_ms: int = schemas.WINDOW_SIZE_MS,
                    slide_ms: int = schemas.WINDOW_SLIDE_MS,
                    priced_only: bool = False,
-                   chunk_ms: int = hopping.HOUR_MS) -> DataFrame:
+                   chunk_ms: int = hopping.HOUR_MS,
+                   item_history: DataFrame | None = None) -> DataFrame:
     """Per item and window: quantity (> 0 only), category, price and revenue.
 
     ``facts``: ``item_name, t, quantity``. ``items``: ``item_name, category,
     price`` (the current item table). ``total = quantity * price`` is one double
     multiplication of the whole window sum. With ``priced_only`` items without
-    a price are dropped early (they can never be ranked).
+    a price are dropped early (they can never be ranked). With ``item_history``
+    (validity intervals) the item attributes are those current just before
+    each window's end and ``items`` is not used.
     """
-    if size_ms == slide_ms:
+    if size_ms == slide_ms and item_history is None:
         it = items.select("item_name", *ITEM_ATTRS)
         if priced_only:
             it = it.where(F.col("price").isNotNull())
@@ -110,7 +121,7 @@ def windowed_sales(facts: DataFrame, items: DataFrame,
                                     size_ms, slide_ms, positive_only=True)
         out = sums.join(it, "item_name", "inner" if priced_only else "left")
     else:
-        runs = _sales_runs(facts, items, size_ms, slide_ms, priced_only, chunk_ms)
+        runs = _sales_runs(facts, items, size_ms, slide_ms, priced_only, chunk_ms, item_history)
         runs = runs.repartition(hopping.expansion_parallelism(runs), "item_name", "chunk")
         out = hopping.explode_segments(runs, slide_ms).withColumn(
             "window_end", F.col("window_start") + size_ms)
@@ -123,11 +134,12 @@ def leaderboard(sales: DataFrame, top_n: int | None = schemas.TOP_N) -> DataFram
         *schemas.LEADERBOARD_COLUMNS)
 
 
-def ranked_window_sales(facts: DataFrame, items: DataFrame,
+def ranked_window_sales(facts: DataFrame, items: DataFrame | None,
                         top_n: int | None = schemas.TOP_N,
                         size_ms: int = schemas.WINDOW_SIZE_MS,
                         slide_ms: int = schemas.WINDOW_SLIDE_MS,
-                        chunk_ms: int = hopping.HOUR_MS) -> DataFrame:
+                        chunk_ms: int = hopping.HOUR_MS,
+                        item_history: DataFrame | None = None) -> DataFrame:
     """Leaderboard of every window: revenue rank per (window, category).
 
     Runs of equal sums are repartitioned by (category, chunk) and only then
@@ -136,7 +148,7 @@ def ranked_window_sales(facts: DataFrame, items: DataFrame,
     chunk) group holds at most the category's items times ``chunk / slide``
     windows, whatever the order volume.
     """
-    runs = _sales_runs(facts, items, size_ms, slide_ms, True, chunk_ms)
+    runs = _sales_runs(facts, items, size_ms, slide_ms, True, chunk_ms, item_history)
     runs = runs.repartition(hopping.expansion_parallelism(runs), "category", "chunk")
     rows = _priced(hopping.explode_segments(runs, slide_ms)
                    .withColumn("window_end", F.col("window_start") + size_ms))

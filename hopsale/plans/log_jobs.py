@@ -204,3 +204,31 @@ def trailing_hour_leaderboard(spark: SparkSession, data_dir: str,
                               tick_ms: int = DEFAULT_TICK_MS) -> DataFrame:
     """Top 10 per category over the hour ending at one tick."""
     return sales.leaderboard(trailing_hour_sales(spark, data_dir, tick_ms), schemas.TOP_N)
+
+
+# -- point-in-time sales --------------------------------------------------------
+
+def countable_asof(spark, data_dir) -> DataFrame:
+    """Countable orders with the buyer's age as of the order's event time."""
+    j = users_asof(orders(spark, data_dir), user_changes(spark, data_dir))
+    j = j.where(sales.in_age_band(F.col("age")) & F.col("item_name").isNotNull()
+                & F.col("quantity").isNotNull())
+    return j.select("item_name", sales.order_time_ms().alias("t"), "quantity")
+
+
+def item_history(spark, data_dir) -> DataFrame:
+    """Validity intervals of the item changelog, for point-in-time prices."""
+    return changelog.validity_intervals(item_changes(spark, data_dir))
+
+
+def windowed_sales_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windowed sales with the buyer's age at order time and the item version
+    current just before each window's end, so replays give the same history."""
+    return sales.windowed_sales(countable_asof(spark, data_dir), None,
+                                item_history=item_history(spark, data_dir))
+
+
+def sales_leaderboard_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-10-per-category leaderboard over the point-in-time windowed sales."""
+    return sales.ranked_window_sales(countable_asof(spark, data_dir), None, schemas.TOP_N,
+                                     item_history=item_history(spark, data_dir))

@@ -188,3 +188,41 @@ SELECT "offset", 'client : consumer11 , topic: ' || topic || ' , partition: ' ||
        || ', value = ' || coalesce(decode(value), 'null') || ', timestamp = '
        || epoch_ms(timestamp) || ' ' AS line
 FROM (SELECT DISTINCT * FROM order_log WHERE partition = 0)"""
+
+# Point-in-time variants: buyer age as of the order, item as of just before
+# the window's end (latest record time, then highest offset).
+_COUNTED_ASOF = f"""
+SELECT item_name, coalesce(transaction_ts, epoch_ms(record_ts)) AS t, quantity
+FROM (
+  SELECT o.*,
+         (SELECT CASE WHEN u.is_delete THEN NULL ELSE u.age END
+          FROM ({DECODED_USERS}) u
+          WHERE u.key = o.key
+            AND epoch_ms(u.record_ts) <= coalesce(o.transaction_ts, epoch_ms(o.record_ts))
+          ORDER BY u.record_ts DESC, u."offset" DESC LIMIT 1) AS age
+  FROM ({DECODED_ORDERS}) o)
+WHERE age BETWEEN 18 AND 35 AND item_name IS NOT NULL AND quantity IS NOT NULL"""
+
+_HOPPING_ASOF = ITEM_HOPPING_QUANTITY.replace(_COUNTED, _COUNTED_ASOF)
+
+WINDOWED_SALES_ASOF = f"""
+SELECT s.window_start, s.window_end,
+       (SELECT CASE WHEN i.is_delete THEN NULL ELSE i.category END
+        FROM ({DECODED_ITEMS}) i
+        WHERE i.key = s.item_name AND epoch_ms(i.record_ts) < s.window_end
+        ORDER BY i.record_ts DESC, i."offset" DESC LIMIT 1) AS category,
+       s.item_name, s.quantity,
+       (SELECT CASE WHEN i.is_delete THEN NULL ELSE i.price END
+        FROM ({DECODED_ITEMS}) i
+        WHERE i.key = s.item_name AND epoch_ms(i.record_ts) < s.window_end
+        ORDER BY i.record_ts DESC, i."offset" DESC LIMIT 1) AS price,
+       NULL::DOUBLE AS total
+FROM ({_HOPPING_ASOF}) s
+WHERE s.quantity > 0"""
+
+WINDOWED_SALES_ASOF = f"""
+SELECT window_start, window_end, category, item_name, quantity, price,
+       quantity * price AS total
+FROM ({WINDOWED_SALES_ASOF})"""
+
+SALES_LEADERBOARD_ASOF = _ranked(WINDOWED_SALES_ASOF, 10)

@@ -30,6 +30,8 @@ CASES = [
     ("trailing_hour_leaderboard", "TRAILING_HOUR_LEADERBOARD"),
     ("scan_log_partition", "SCAN_LOG_PARTITION"),
     ("export_log_text", "EXPORT_LOG_TEXT"),
+    ("windowed_sales_asof", "WINDOWED_SALES_ASOF"),
+    ("sales_leaderboard_asof", "SALES_LEADERBOARD_ASOF"),
 ]
 
 
@@ -41,7 +43,7 @@ def test_job_on_odd_tables(spark, odd, scratch_dir, job, sql_name):
 
 @pytest.mark.parametrize("job,sql_name", [c for c in CASES if c[0] in (
     "decode_order_log", "users_latest", "orders_with_users_asof", "windowed_sales",
-    "sales_leaderboard", "trailing_hour_leaderboard")])
+    "sales_leaderboard", "trailing_hour_leaderboard", "sales_leaderboard_asof")])
 def test_job_at_sf001(spark, sf001, scratch_dir, job, sql_name):
     df = getattr(log_jobs, job)(spark, sf001)
     assert_matches_sql(df, sf001, getattr(log_jobs_sql, sql_name), scratch_dir, "sf001-" + job)

@@ -189,3 +189,43 @@ def test_result_record_text(spark):
                              "category=phone, price=5388.88, total=75444.32]")
     assert got["ghost"][0] is None and "category=null, price=null, total=null]" in got["ghost"][1]
     assert "price=6000000.0, total=1.2E7]" in got["b"][1]
+
+
+@pytest.mark.parametrize("size,slide,chunk,bucket", [(20, 5, 10, 20), (3600, 5, 3600, 7200),
+                                                     (30, 4, 8, 16)])
+def test_asof_split_runs_equal_per_window_lookup(spark, size, slide, chunk, bucket):
+    rnd = random.Random(size + slide + chunk)
+    keys = ["a", "b", "never", "hot"]
+    facts = [(rnd.choice(keys), rnd.randint(-100, 3 * size), rnd.randint(-2, 6))
+             for _ in range(300)]
+    # Versions and deletes at random times, with equal times and offsets out of
+    # time order, so records change in the middle of runs.
+    recs, off = [], 0
+    for k in ("a", "b", "hot"):
+        for _ in range(rnd.randint(1, 6)):
+            off += 1
+            ts = rnd.randint(-150, 3 * size + 50)
+            recs.append((k, off, rnd.random() < 0.2, f"c{off % 3}", float(off), ts))
+    recs.append(("hot", 99, False, "same-ms", 5.0, recs[-1][5]))
+    ch = spark.createDataFrame(recs, "key string, offset long, is_delete boolean, "
+                                     "category string, price double, ms long")
+    ch = ch.withColumn("record_ts", F.timestamp_millis("ms")).withColumn("partition", F.lit(0))
+    iv = changelog.validity_intervals(ch)
+    f = spark.createDataFrame(facts, "item_name string, t long, quantity int")
+    runs = hopping.window_runs(f, "item_name", F.col("t"), F.col("quantity"), size, slide, chunk)
+    split = changelog.asof_split_runs(runs, "item_name", iv, ["category", "price"],
+                                      size - 1, slide, bucket)
+    got = sorted(hopping.explode_segments(split, slide)
+                 .select("item_name", "window_start", "quantity", "category", "price").collect())
+
+    def at(k, instant):
+        live = [r for r in recs if r[0] == k and r[5] <= instant]
+        if not live:
+            return None, None
+        r = max(live, key=lambda r: (r[5], r[1]))
+        return (None, None) if r[2] else (r[3], r[4])
+
+    slow = hopping.expanded_window_sums(f, "item_name", F.col("t"), F.col("quantity"), size, slide)
+    want = sorted((r.item_name, r.window_start, r.quantity,
+                   *at(r.item_name, r.window_start + size - 1)) for r in slow.collect())
+    assert [tuple(r) for r in got] == want
