@@ -46,17 +46,25 @@ def window_span(t: Column, size_ms: int, slide_ms: int) -> tuple[Column, Column]
 
 
 def change_points(facts: DataFrame, key: str, t: Column, q: Column,
-                  size_ms: int, slide_ms: int, chunk_ms: int = HOUR_MS) -> DataFrame:
+                  size_ms: int, slide_ms: int, chunk_ms: int = HOUR_MS,
+                  open_from: Column | None = None) -> DataFrame:
     """Per-event change points ``(key, chunk, at, dq, dn)``, pre-aggregated.
 
     The span ``[first, last + slide)`` of an event's window starts is cut at
     multiples of ``chunk_ms``; every piece adds ``+q`` (and one live event) at
-    its start and removes them at its end, inside its own chunk.
+    its start and removes them at its end, inside its own chunk. With
+    ``open_from`` (a window start per event, e.g. the first window still open
+    when a late event arrived) the event only counts in windows starting at or
+    after it.
     """
     first, last = window_span(t, size_ms, slide_ms)
+    if open_from is not None:
+        first = F.greatest(first, open_from)
     end = last + slide_ms
     base = facts.select(F.col(key), first.alias("_first"), end.alias("_end"),
                         q.cast("long").alias("_q"))
+    if open_from is not None:
+        base = base.where(F.col("_first") < F.col("_end"))
     chunk = F.explode(F.sequence(_floor_to(F.col("_first"), chunk_ms),
                                  _floor_to(F.col("_end") - slide_ms, chunk_ms),
                                  F.lit(chunk_ms).cast("long")))
@@ -114,11 +122,13 @@ def explode_segments(runs: DataFrame, slide_ms: int) -> DataFrame:
 
 
 def window_runs(facts: DataFrame, key: str, t: Column, q: Column, size_ms: int,
-                slide_ms: int, chunk_ms: int = HOUR_MS) -> DataFrame:
+                slide_ms: int, chunk_ms: int = HOUR_MS,
+                open_from: Column | None = None) -> DataFrame:
     """Runs of equal window sums per key (see :func:`segments`)."""
     if chunk_ms % slide_ms:
         raise ValueError("chunk_ms must be a multiple of slide_ms")
-    return segments(change_points(facts, key, t, q, size_ms, slide_ms, chunk_ms), key)
+    return segments(change_points(facts, key, t, q, size_ms, slide_ms, chunk_ms, open_from),
+                    key)
 
 
 def hopping_sums(facts: DataFrame, key: str, t: Column, q: Column,

@@ -77,7 +77,15 @@ def _priced(rows: DataFrame) -> DataFrame:
 def _sales_runs(facts: DataFrame, items: DataFrame | None, size_ms: int, slide_ms: int,
                 priced_only: bool, chunk_ms: int,
                 item_history: DataFrame | None = None) -> DataFrame:
-    """Runs of equal positive window sums per item, with the item's attributes.
+    """Runs of equal positive window sums per item, with the item's attributes."""
+    runs = hopping.window_runs(facts, "item_name", F.col("t"), F.col("quantity"),
+                               size_ms, slide_ms, chunk_ms)
+    return price_runs(runs, items, size_ms, slide_ms, priced_only, item_history)
+
+
+def price_runs(runs: DataFrame, items: DataFrame | None, size_ms: int, slide_ms: int,
+               priced_only: bool, item_history: DataFrame | None = None) -> DataFrame:
+    """Positive runs of window sums with the item's attributes.
 
     The item table is joined to runs, before they are expanded into windows,
     so the join moves a small fraction of the output rows. With
@@ -85,8 +93,6 @@ def _sales_runs(facts: DataFrame, items: DataFrame | None, size_ms: int, slide_m
     takes the item version current just before its end instead, and runs are
     cut where that version changes.
     """
-    runs = hopping.window_runs(facts, "item_name", F.col("t"), F.col("quantity"),
-                               size_ms, slide_ms, chunk_ms)
     runs = runs.where(F.col("quantity") > 0)
     if item_history is not None:
         out = changelog.asof_split_runs(runs, "item_name", item_history, ITEM_ATTRS,
@@ -98,6 +104,15 @@ def _sales_runs(facts: DataFrame, items: DataFrame | None, size_ms: int, slide_m
     return runs.join(it, "item_name", "inner" if priced_only else "left")
 
 
+def sales_from_priced_runs(runs: DataFrame, size_ms: int, slide_ms: int,
+                           extra: list[str] | None = None) -> DataFrame:
+    """Window rows of priced runs: expanded where they are, then priced."""
+    runs = runs.repartition(hopping.expansion_parallelism(runs), "item_name", "chunk")
+    out = hopping.explode_segments(runs, slide_ms).withColumn(
+        "window_end", F.col("window_start") + size_ms)
+    return _priced(out).select(*schemas.WINDOWED_SALES_COLUMNS, *(extra or []))
+
+
 def windowed_sales(facts: DataFrame, items: DataFrame | None,
                    size_ms: int = schemas.WINDOW_SIZE_MS,
                    slide_ms: int = schemas.WINDOW_SLIDE_MS,
@@ -120,12 +135,9 @@ def windowed_sales(facts: DataFrame, items: DataFrame | None,
         sums = hopping.hopping_sums(facts, "item_name", F.col("t"), F.col("quantity"),
                                     size_ms, slide_ms, positive_only=True)
         out = sums.join(it, "item_name", "inner" if priced_only else "left")
-    else:
-        runs = _sales_runs(facts, items, size_ms, slide_ms, priced_only, chunk_ms, item_history)
-        runs = runs.repartition(hopping.expansion_parallelism(runs), "item_name", "chunk")
-        out = hopping.explode_segments(runs, slide_ms).withColumn(
-            "window_end", F.col("window_start") + size_ms)
-    return _priced(out).select(*schemas.WINDOWED_SALES_COLUMNS)
+        return _priced(out).select(*schemas.WINDOWED_SALES_COLUMNS)
+    runs = _sales_runs(facts, items, size_ms, slide_ms, priced_only, chunk_ms, item_history)
+    return sales_from_priced_runs(runs, size_ms, slide_ms)
 
 
 def leaderboard(sales: DataFrame, top_n: int | None = schemas.TOP_N) -> DataFrame:
@@ -140,7 +152,14 @@ def ranked_window_sales(facts: DataFrame, items: DataFrame | None,
                         slide_ms: int = schemas.WINDOW_SLIDE_MS,
                         chunk_ms: int = hopping.HOUR_MS,
                         item_history: DataFrame | None = None) -> DataFrame:
-    """Leaderboard of every window: revenue rank per (window, category).
+    """Leaderboard of every window: revenue rank per (window, category)."""
+    runs = _sales_runs(facts, items, size_ms, slide_ms, True, chunk_ms, item_history)
+    return rank_priced_runs(runs, top_n, size_ms, slide_ms)
+
+
+def rank_priced_runs(runs: DataFrame, top_n: int | None, size_ms: int, slide_ms: int,
+                     extra: list[str] | None = None) -> DataFrame:
+    """Rank the windows of priced runs per (window, category).
 
     Runs of equal sums are repartitioned by (category, chunk) and only then
     expanded into windows, so the ranking sorts window rows inside the task
@@ -148,12 +167,11 @@ def ranked_window_sales(facts: DataFrame, items: DataFrame | None,
     chunk) group holds at most the category's items times ``chunk / slide``
     windows, whatever the order volume.
     """
-    runs = _sales_runs(facts, items, size_ms, slide_ms, True, chunk_ms, item_history)
     runs = runs.repartition(hopping.expansion_parallelism(runs), "category", "chunk")
     rows = _priced(hopping.explode_segments(runs, slide_ms)
                    .withColumn("window_end", F.col("window_start") + size_ms))
     ranked = rank_by_revenue(rows, ["window_start", "category", "chunk"], top_n)
-    return ranked.select(*schemas.LEADERBOARD_COLUMNS)
+    return ranked.select(*schemas.LEADERBOARD_COLUMNS, *(extra or []))
 
 
 def trailing_sales(facts: DataFrame, items: DataFrame, tick_ms: int,
