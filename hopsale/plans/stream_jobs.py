@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hopsale.operators import sales
+from hopsale.plans.file_jobs import publish_files
 from hopsale.session import table_path
 from hopsale.sources import logs
 from hopsale.streaming import runner
@@ -191,3 +192,27 @@ def stream_export_log(spark: SparkSession, data_dir: str, partition: int | None
         ["topic", "partition", "offset"])
     runner.run_to_end(stream.writeStream.foreachBatch(handle), f"{root}/checkpoint")
     return lines.read().drop("batch")
+
+
+# -- the manual end-to-end run ---------------------------------------------------------
+
+def files_to_result_text(spark: SparkSession, data_dir: str,
+                         client_id: str = "consumer11") -> DataFrame:
+    """Publish the order, user and item text feeds to logs, run the sales
+    topology over them, and dump its result log as audit text.
+
+    Rejected feed lines go to a quarantine table beside the logs. Returns the
+    result log's records as ``key, value`` text, one row per record.
+    """
+    root = runner.stream_root(spark, "files-to-result")
+    paths = publish_files(spark, data_dir, f"{root}/logs")
+    topo = SalesTopology(spark, f"{root}/state", ("sales",),
+                         result_partitions=RESULT_PARTITIONS)
+    stream = tagged_logs(spark, {"order": paths["order_log"], "user": paths["user_log"],
+                                 "item": paths["item_log"]})
+    runner.run_to_end(stream.writeStream.foreachBatch(topo.process), f"{root}/checkpoint")
+    records = topo.result_log_records()
+    text = logs.export_lines(logs.scan_partition(records, None), client_id)
+    text.select("line").write.mode("overwrite").text(f"{root}/result_text")
+    return records.select(F.col("key").cast("string").alias("key"),
+                          F.col("value").cast("string").alias("value"))
