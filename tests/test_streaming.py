@@ -13,6 +13,7 @@ import random
 from pyspark.sql import functions as F
 
 from hopsale import schemas
+from hopsale.functions.render import result_records
 from hopsale.operators import hopping, sales
 from hopsale.plans import log_jobs, stream_jobs
 from hopsale.sources import logs
@@ -83,7 +84,8 @@ def _same(got, want):
 def test_split_batches_and_retry_equal_one_batch(spark, scratch_dir):
     order_log, user_log, item_log = _logs(spark)
     topo = SalesTopology(spark, f"{scratch_dir}/topology-split",
-                         ("quantities", "sales", "leaderboard"), lateness_ms=10**12)
+                         ("quantities", "sales", "leaderboard"), lateness_ms=10**12,
+                         result_partitions=2)
     early_items = item_log.where(F.col("offset") <= 6)
     late_items = item_log.where(F.col("offset") > 6)
     b0 = (_tag(user_log, "user").unionByName(_tag(early_items, "item"))
@@ -98,6 +100,19 @@ def test_split_batches_and_retry_equal_one_batch(spark, scratch_dir):
     want = _batch_results(order_log, user_log, item_log)
     for out in ("quantities", "sales", "leaderboard"):
         _same(topo.current(out), want[out])
+    # The result log: gap-free distinct offsets per partition over all batches,
+    # one record per revised row, and the final rows among its records.
+    log = topo.result_log_records()
+    per_part = log.groupBy("partition").agg(F.count("*").alias("n"),
+                                            F.countDistinct("offset").alias("d"),
+                                            F.min("offset").alias("lo"),
+                                            F.max("offset").alias("hi")).collect()
+    assert per_part and all(r.n == r.d == r.hi + 1 and r.lo == 0 for r in per_part)
+    revised = sum(topo.tables["sales"].read_batch(b).count() for b in (0, 1, 2))
+    assert log.count() == revised
+    final = result_records(want["sales"]).select(
+        F.col("key").cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"))
+    assert final.exceptAll(log.select("key", "value")).isEmpty()
 
 
 def test_late_orders_only_revise_open_windows(spark, scratch_dir):
