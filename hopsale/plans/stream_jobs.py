@@ -75,6 +75,13 @@ def stream_sales_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         "leaderboard")
 
 
+def stream_windowed_sales_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windowed sales kept by the streaming topology with point-in-time buyers
+    and items, so the result does not depend on how the logs interleave."""
+    return run_sales(spark, data_dir, ("sales",), "windowed-sales-asof", asof=True).current(
+        "sales")
+
+
 def stream_item_window_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last revision of every per-item hopping-window quantity (any sign)."""
     return run_sales(spark, data_dir, ("quantities",), "item-window-updates",

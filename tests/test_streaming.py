@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hopsale import schemas
 from hopsale.functions.render import result_records
-from hopsale.operators import hopping, sales
+from hopsale.operators import changelog, hopping, sales
 from hopsale.plans import log_jobs, stream_jobs
 from hopsale.sources import logs
 from hopsale.streaming.topology import SalesTopology
@@ -175,3 +175,42 @@ def test_hopping_open_from_clips_spans(spark):
             if o is None or s >= o:
                 want[s] = want.get(s, 0) + q
     assert got == want
+
+
+def test_point_in_time_stream_ignores_interleaving(spark, scratch_dir):
+    rnd = random.Random(11)
+    users, items, orders = [], [], []
+    for off in range(30):
+        u = f"u{off % 8}"
+        users.append((u, None if off % 11 == 10 else
+                      {"userName": u, "age": rnd.choice([17, 20, 30, 40])},
+                      0, off, T0 + rnd.randint(-HOUR, 4 * HOUR)))
+        i = f"i{off % 5}"
+        items.append((i, None if off % 13 == 12 else
+                      {"itemName": i, "category": f"c{off % 2}", "price": float(off % 7 + 1)},
+                      0, off, T0 + rnd.randint(-HOUR, 5 * HOUR)))
+    for n in range(250):
+        u, i = f"u{rnd.randrange(9)}", f"i{rnd.randrange(6)}"
+        t = T0 + rnd.randint(0, 4 * HOUR)
+        orders.append((u, {"userName": u, "itemName": i, "transactionTs": t,
+                           "quantity": rnd.choice([1, 2, -1, 4])}, n % 2, n, t))
+    order_log = _frame(spark, orders, "orders")
+    user_log = _frame(spark, users, "users")
+    item_log = _frame(spark, items, "items")
+
+    topo = SalesTopology(spark, f"{scratch_dir}/topology-asof", ("sales",),
+                         lateness_ms=10**12, asof=True)
+    even = F.col("offset") % 2 == 0
+    topo.process(_tag(order_log.where(F.col("offset") < 120), "order")
+                 .unionByName(_tag(user_log.where(even), "user"))
+                 .unionByName(_tag(item_log.where(even), "item")), 0)
+    topo.process(_tag(order_log.where(F.col("offset") >= 120), "order")
+                 .unionByName(_tag(user_log.where(~even), "user"))
+                 .unionByName(_tag(item_log.where(~even), "item")), 1)
+
+    aged = log_jobs.users_asof(logs.decode_orders(order_log), logs.decode_users(user_log))
+    facts = aged.where(sales.in_age_band(F.col("age")) & F.col("item_name").isNotNull()) \
+        .select("item_name", sales.order_time_ms().alias("t"), "quantity")
+    want = sales.windowed_sales(facts, None, item_history=changelog.validity_intervals(
+        logs.decode_items(item_log)))
+    _same(topo.current("sales"), want)
