@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hopsale import schemas
 from hopsale.operators import sales
 from hopsale.plans.file_jobs import publish_files
 from hopsale.session import table_path
-from hopsale.sources import logs
+from hopsale.sources import feeds, logs, publish
 from hopsale.streaming import runner
-from hopsale.streaming.sources import log_stream
-from hopsale.streaming.state import BatchTable
+from hopsale.streaming.sources import feed_file_stream, log_stream
+from hopsale.streaming.state import BatchTable, VersionedTable
 from hopsale.streaming.topology import (ITEM_ATTRS, USER_ATTRS, ChangelogSnapshot,
                                         SalesTopology, start_sales_stream, tagged_logs)
 
@@ -223,3 +224,59 @@ def files_to_result_text(spark: SparkSession, data_dir: str,
     text.select("line").write.mode("overwrite").text(f"{root}/result_text")
     return records.select(F.col("key").cast("string").alias("key"),
                           F.col("value").cast("string").alias("value"))
+
+
+# -- watching a folder of order files ---------------------------------------------------
+
+REJECTS = T.StructType([
+    T.StructField("feed", T.StringType()), T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType()),
+    T.StructField("reason", T.StringType())])
+LOG_TAIL = T.StructType([T.StructField("partition", T.IntegerType()),
+                         T.StructField("next_offset", T.LongType())])
+
+
+class OrderFileIngest:
+    """Publishes the accepted lines of order files arriving in a folder to an order log.
+
+    Each micro-batch takes the new files, parses their lines as the batch
+    ingest does, and appends keyed records to the log under ``root``.
+    Offsets continue each partition's sequence from earlier batches, in
+    (file, line) order within a batch. Rejected lines go to a quarantine
+    table with their reason.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, num_partitions: int = 2):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.num_partitions = num_partitions
+        self.log = BatchTable(spark, f"{self.root}/order_log", schemas.ENVELOPE)
+        self.rejects = BatchTable(spark, f"{self.root}/rejects", REJECTS)
+        self.tail = VersionedTable(spark, f"{self.root}/log_tail", LOG_TAIL)
+
+    def process(self, lines: DataFrame, batch_id: int) -> None:
+        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            recs = publish.publish_orders(feeds.ingest_orders(lines), self.num_partitions)
+            prev = self.tail.read(before=batch_id)
+            recs = recs.join(F.broadcast(prev), "partition", "left").withColumn(
+                "offset", F.col("offset") + F.coalesce(F.col("next_offset"), F.lit(0)))
+            self.log.write(recs, batch_id)
+            self.rejects.write(feeds.rejects(lines, feeds.ORDER_LAYOUT, "orders"), batch_id)
+            ends = (self.log.read_batch(batch_id).groupBy("partition")
+                    .agg((F.max("offset") + 1).alias("next_offset")))
+            self.tail.write(prev.unionByName(ends).groupBy("partition")
+                            .agg(F.max("next_offset").alias("next_offset")), batch_id)
+        finally:
+            lines.unpersist()
+
+    def run(self, folder: str, trigger: dict | None = None):
+        """Watch ``folder``; with no trigger, process the files present and stop."""
+        w = feed_file_stream(self.spark, folder).writeStream.foreachBatch(self.process)
+        if trigger is None:
+            runner.run_to_end(w, f"{self.root}/checkpoint")
+            return None
+        return runner.start(w, f"{self.root}/checkpoint", trigger)
+
+    def records(self) -> DataFrame:
+        return self.log.read().drop("batch")

@@ -49,13 +49,20 @@ def feed_file_stream(spark: SparkSession, folder: str,
 
     Each file is read whole so that lines keep their 1-based numbers; line
     ends are split on ``\\n`` and kept otherwise (a ``\\r`` stays in the line).
+    A file's name is its ``file_name=<name>`` folder when files are laid out
+    that way, otherwise the file's own name. The file source records the
+    files it has processed in the checkpoint, so each file is read once,
+    also across restarts.
     """
     r = spark.readStream.format("text").option("wholetext", "true")
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = r.load(folder).select(
-        F.regexp_extract(F.input_file_name(), "([^/]*)$", 1).alias("file_name"),
-        F.col("value").alias("text"))
+    raw = r.load(folder)
+    if "file_name" in raw.columns:
+        name = F.col("file_name")
+    else:
+        name = F.regexp_extract(F.input_file_name(), "([^/]*)$", 1)
+    files = raw.select(name.alias("file_name"), F.col("value").alias("text"))
     # A trailing newline ends the last line; it does not start a new one.
     body = F.regexp_replace(F.col("text"), "\\n\\z", "")
     lines = files.select("file_name", F.posexplode(F.split(body, "\\n", -1)).alias("pos", "line"))
