@@ -83,6 +83,15 @@ def stream_windowed_sales_asof(spark: SparkSession, data_dir: str) -> DataFrame:
         "sales")
 
 
+def stream_trailing_hour_report(spark: SparkSession, data_dir: str,
+                                clock: str = "event") -> DataFrame:
+    """After every micro-batch, the top 10 items per category for the hour that
+    ends at the current tick. A replay of recorded logs ticks by the largest
+    event time seen; a live run (``clock="processing"``) by the wall clock."""
+    topo = run_sales(spark, data_dir, (), "trailing-hour-report", report=clock)
+    return topo.report_table.read().drop("batch")
+
+
 def stream_item_window_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last revision of every per-item hopping-window quantity (any sign)."""
     return run_sales(spark, data_dir, ("quantities",), "item-window-updates",
