@@ -157,20 +157,36 @@ def ranked_window_sales(facts: DataFrame, items: DataFrame | None,
     return rank_priced_runs(runs, top_n, size_ms, slide_ms)
 
 
+# Window starts ranked together in one task: five minutes (60 windows of a
+# five-second slide), so even a category that holds most sales spreads one
+# hour of its windows over twelve tasks.
+RANK_SPAN_MS = 300_000
+
+
 def rank_priced_runs(runs: DataFrame, top_n: int | None, size_ms: int, slide_ms: int,
-                     extra: list[str] | None = None) -> DataFrame:
+                     extra: list[str] | None = None,
+                     span_ms: int = RANK_SPAN_MS) -> DataFrame:
     """Rank the windows of priced runs per (window, category).
 
-    Runs of equal sums are repartitioned by (category, chunk) and only then
-    expanded into windows, so the ranking sorts window rows inside the task
-    that produced them: the shuffle moves runs, not windows. A (category,
-    chunk) group holds at most the category's items times ``chunk / slide``
-    windows, whatever the order volume.
+    Runs of equal sums are cut at ``span_ms`` boundaries of window starts,
+    repartitioned by (category, span) and only then expanded into windows,
+    so the ranking sorts window rows inside the task that produced them: the
+    shuffle moves run pieces, not windows. A (category, span) group holds at
+    most the category's items times ``span / slide`` windows, whatever the
+    order volume.
     """
-    runs = runs.repartition(hopping.expansion_parallelism(runs), "category", "chunk")
-    rows = _priced(hopping.explode_segments(runs, slide_ms)
+    if span_ms % slide_ms:
+        raise ValueError("span_ms must be a multiple of slide_ms")
+    floor = F.col("seg_start") - F.pmod(F.col("seg_start"), F.lit(span_ms))
+    last = F.col("seg_end") - slide_ms
+    spans = F.sequence(floor, last - F.pmod(last, F.lit(span_ms)), F.lit(span_ms).cast("long"))
+    pieces = (runs.withColumn("_span", F.explode(spans))
+              .withColumn("seg_start", F.greatest(F.col("seg_start"), F.col("_span")))
+              .withColumn("seg_end", F.least(F.col("seg_end"), F.col("_span") + span_ms)))
+    pieces = pieces.repartition(hopping.expansion_parallelism(pieces), "category", "_span")
+    rows = _priced(hopping.explode_segments(pieces, slide_ms)
                    .withColumn("window_end", F.col("window_start") + size_ms))
-    ranked = rank_by_revenue(rows, ["window_start", "category", "chunk"], top_n)
+    ranked = rank_by_revenue(rows, ["window_start", "category", "_span"], top_n)
     return ranked.select(*schemas.LEADERBOARD_COLUMNS, *(extra or []))
 
 
