@@ -17,6 +17,28 @@ from hopsale.operators.ranking import rank_by_revenue
 
 ITEM_ATTRS = ["category", "price"]
 
+# Fixed point for exact sums of doubles: fractions are counted in units of
+# 2^-62, finer than any bit of a double of magnitude 2^-10 or more.
+_FRACTION_BITS = 62
+
+
+def exact_double_sum(x: Column) -> Column:
+    """Sum of a double column, exact and rounded to a double once.
+
+    A double sum depends on the order of its terms. Each value is split into
+    its integer part and its fraction in units of 2^-62; both convert to
+    integers exactly (smaller values lose less than 2^-62), their sum is exact
+    in ``decimal(38,0)``, and the total is rounded once through its decimal
+    text. The sum is associative and commutative, so partial sums combine
+    map-side in any order. Values must be below 2^63 in magnitude.
+    """
+    scale = float(2 ** _FRACTION_BITS)
+    whole = x.cast("long")
+    frac = ((x - whole) * F.lit(scale)).cast("long")
+    units = (whole.cast("decimal(20,0)") * F.lit(2 ** _FRACTION_BITS).cast("decimal(20,0)")
+             + frac.cast("decimal(20,0)"))
+    return F.sum(units).cast("string").cast("double") * F.lit(2.0 ** -_FRACTION_BITS)
+
 
 def order_time_ms(orders: DataFrame | None = None) -> Column:
     """Event time of an order in epoch ms: its transaction time, else the record time."""
@@ -223,12 +245,13 @@ def merge_partials(partials: DataFrame, order_col: str) -> DataFrame:
     """Merge partial results per (category, item_name).
 
     Quantities and totals add up; the price is the one of the partial that
-    sorts first by ``order_col``. Sum and ``min_by`` are associative and
-    commutative, so partials can be merged in any order and pre-aggregated
-    map-side before the shuffle.
+    sorts first by ``order_col``. Totals are summed exactly (see
+    :func:`exact_double_sum`), so, like the other two, the merge is
+    associative and commutative: partials can be merged in any order and
+    pre-aggregated map-side before the shuffle, with the same result.
     """
     return (partials.groupBy("category", "item_name")
             .agg(F.sum(F.col("quantity").cast("long")).alias("quantity"),
                  F.min_by("price", order_col).alias("price"),
-                 F.sum("total").alias("total"))
+                 exact_double_sum(F.col("total")).alias("total"))
             .select("category", "item_name", "quantity", "price", "total"))

@@ -106,5 +106,8 @@ WITH partials AS (
   FROM ({_COUNTED}) c JOIN ({FILE_ITEMS_LATEST}) i ON c.item_name = i.item_name
   GROUP BY c.file_name, i.category, c.item_name)
 SELECT category, item_name, CAST(sum(quantity) AS BIGINT) AS quantity,
-       arg_min(price, file_name) AS price, sum(total) AS total
+       arg_min(price, file_name) AS price,
+       CAST(CAST(sum(CAST(trunc(total) AS HUGEINT) * 4611686018427387904
+                     + CAST(trunc((total - trunc(total)) * 4611686018427387904.0) AS HUGEINT))
+                 AS VARCHAR) AS DOUBLE) * pow(2, -62) AS total
 FROM partials GROUP BY category, item_name"""

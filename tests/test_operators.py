@@ -229,3 +229,22 @@ def test_asof_split_runs_equal_per_window_lookup(spark, size, slide, chunk, buck
     want = sorted((r.item_name, r.window_start, r.quantity,
                    *at(r.item_name, r.window_start + size - 1)) for r in slow.collect())
     assert [tuple(r) for r in got] == want
+
+
+def test_exact_double_sum_is_correctly_rounded_in_any_order(spark):
+    import math
+    rnd = random.Random(5)
+    groups = {}
+    for g in range(40):
+        vals = [rnd.choice([1, -1]) * rnd.randint(0, 500) * rnd.choice([0.1, 212.1, 323.94, 1e-3])
+                for _ in range(rnd.randint(1, 12))]
+        vals += [1e15 + 0.5, -1e15, 3e-14] if g % 7 == 0 else []
+        groups[g] = vals
+    rows = [(g, v) for g, vs in groups.items() for v in vs]
+    shuffled = rows[:]
+    rnd.shuffle(shuffled)
+    for data in (rows, shuffled):
+        df = spark.createDataFrame(data, "g int, v double").repartition(7)
+        got = {r.g: r.s for r in df.groupBy("g").agg(sales.exact_double_sum(F.col("v")).alias("s"))
+               .collect()}
+        assert got == {g: math.fsum(vs) for g, vs in groups.items()}
