@@ -17,7 +17,7 @@ from hopsale.functions.render import result_records
 from hopsale.operators import changelog, hopping, sales
 from hopsale.plans import log_jobs, stream_jobs
 from hopsale.sources import logs
-from hopsale.streaming.topology import SalesTopology
+from hopsale.streaming.topology import SalesTopology, tagged_logs
 
 T0 = 1_700_000_000_000
 HOUR = 3_600_000
@@ -214,3 +214,20 @@ def test_point_in_time_stream_ignores_interleaving(spark, scratch_dir):
     want = sales.windowed_sales(facts, None, item_history=changelog.validity_intervals(
         logs.decode_items(item_log)))
     _same(topo.current("sales"), want)
+
+
+def test_bounded_dedupe_passes_each_record_once(spark, scratch_dir):
+    order_log, _, _ = _logs(spark, seed=3)
+    folder = f"{scratch_dir}/dedupe-logs"
+    # Every record twice, as a redelivering broker would land it.
+    order_log.unionByName(order_log).write.mode("overwrite").parquet(f"{folder}/order_log.parquet")
+    stream = tagged_logs(spark, {"order": f"{folder}/order_log.parquet*"},
+                         dedupe_horizon="1 day")
+    out = f"{scratch_dir}/dedupe-out"
+    q = (stream.drop("log").writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", f"{scratch_dir}/dedupe-ck")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.parquet(out)
+    assert got.count() == order_log.count()
+    assert got.exceptAll(order_log).isEmpty()
