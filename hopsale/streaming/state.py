@@ -70,6 +70,10 @@ class BatchTable:
         ids = committed_ids(self.spark, self.root, "batch")
         if upto is not None:
             ids = [i for i in ids if i <= upto]
+        return self.read_batches(ids)
+
+    def read_batches(self, ids: list[int]) -> DataFrame:
+        """The rows of the given batches, with ``batch``."""
         full = T.StructType(list(self.schema.fields) + [T.StructField("batch", T.LongType())])
         if not ids:
             return self.spark.createDataFrame([], full)
