@@ -70,6 +70,17 @@ def stream_windowed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return topo.current("sales")
 
 
+def stream_result_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result log the streaming topology writes: one keyed text record per
+    revised window row, routed to a partition by the category's Java string
+    hash, with gap-free offsets per partition."""
+    topo = run_sales(spark, data_dir, ("sales",), "result-log",
+                     result_partitions=RESULT_PARTITIONS)
+    return topo.result_log_records().select(
+        "partition", "offset", F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"), "timestamp")
+
+
 def stream_sales_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-10-per-category leaderboard kept by the streaming topology."""
     return run_sales(spark, data_dir, ("leaderboard",), "sales-leaderboard").current(

@@ -13,6 +13,7 @@ import random
 from pyspark.sql import functions as F
 
 from hopsale import schemas
+from hopsale.functions.keys import java_string_hash, partition_for
 from hopsale.functions.render import result_records
 from hopsale.operators import changelog, hopping, sales
 from hopsale.plans import log_jobs, stream_jobs
@@ -231,3 +232,14 @@ def test_bounded_dedupe_passes_each_record_once(spark, scratch_dir):
     got = spark.read.parquet(out)
     assert got.count() == order_log.count()
     assert got.exceptAll(order_log).isEmpty()
+
+
+def test_result_log_routes_by_category(spark, odd):
+    log = stream_jobs.stream_result_log(spark, odd)
+    want = result_records(log_jobs.windowed_sales(spark, odd)).select("key", "value")
+    _same(log.select("key", "value"), want)
+    routed = partition_for(java_string_hash(F.col("key")), stream_jobs.RESULT_PARTITIONS)
+    assert log.where(F.col("partition") != routed).isEmpty()
+    per = log.groupBy("partition").agg(F.count("*").alias("n"), F.max("offset").alias("hi"),
+                                       F.countDistinct("offset").alias("d")).collect()
+    assert all(r.n == r.d == r.hi + 1 for r in per)
