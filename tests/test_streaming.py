@@ -243,3 +243,13 @@ def test_result_log_routes_by_category(spark, odd):
     per = log.groupBy("partition").agg(F.count("*").alias("n"), F.max("offset").alias("hi"),
                                        F.countDistinct("offset").alias("d")).collect()
     assert all(r.n == r.d == r.hi + 1 for r in per)
+
+
+def test_continuous_leaderboard_on_five_second_trigger(spark, sf0001, scratch_dir):
+    topo, query = stream_jobs.start_sales(spark, sf0001, f"{scratch_dir}/continuous")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert query.lastProgress is not None
+    _same(topo.current("leaderboard"), log_jobs.sales_leaderboard(spark, sf0001))
