@@ -126,13 +126,22 @@ def price_runs(runs: DataFrame, items: DataFrame | None, size_ms: int, slide_ms:
     return runs.join(it, "item_name", "inner" if priced_only else "left")
 
 
+def _run_columns(runs: DataFrame, extra: list[str]) -> DataFrame:
+    """Only what window rows carry, with the revenue computed once per run
+    (it is constant along a run) instead of once per window."""
+    keep = ["item_name", "category", "quantity", "price", "seg_start", "seg_end", "chunk"]
+    keep += [c for c in extra if c not in keep]
+    return _priced(runs.select(*keep))
+
+
 def sales_from_priced_runs(runs: DataFrame, size_ms: int, slide_ms: int,
                            extra: list[str] | None = None) -> DataFrame:
-    """Window rows of priced runs: expanded where they are, then priced."""
+    """Window rows of priced runs: expanded where they are."""
+    runs = _run_columns(runs, extra or [])
     runs = runs.repartition(hopping.expansion_parallelism(runs), "item_name", "chunk")
     out = hopping.explode_segments(runs, slide_ms).withColumn(
         "window_end", F.col("window_start") + size_ms)
-    return _priced(out).select(*schemas.WINDOWED_SALES_COLUMNS, *(extra or []))
+    return out.select(*schemas.WINDOWED_SALES_COLUMNS, *(extra or []))
 
 
 def windowed_sales(facts: DataFrame, items: DataFrame | None,
@@ -202,12 +211,12 @@ def rank_priced_runs(runs: DataFrame, top_n: int | None, size_ms: int, slide_ms:
     floor = F.col("seg_start") - F.pmod(F.col("seg_start"), F.lit(span_ms))
     last = F.col("seg_end") - slide_ms
     spans = F.sequence(floor, last - F.pmod(last, F.lit(span_ms)), F.lit(span_ms).cast("long"))
-    pieces = (runs.withColumn("_span", F.explode(spans))
+    pieces = (_run_columns(runs, extra or []).withColumn("_span", F.explode(spans))
               .withColumn("seg_start", F.greatest(F.col("seg_start"), F.col("_span")))
               .withColumn("seg_end", F.least(F.col("seg_end"), F.col("_span") + span_ms)))
     pieces = pieces.repartition(hopping.expansion_parallelism(pieces), "category", "_span")
-    rows = _priced(hopping.explode_segments(pieces, slide_ms)
-                   .withColumn("window_end", F.col("window_start") + size_ms))
+    rows = (hopping.explode_segments(pieces, slide_ms)
+            .withColumn("window_end", F.col("window_start") + size_ms))
     ranked = rank_by_revenue(rows, ["window_start", "category", "_span"], top_n)
     return ranked.select(*schemas.LEADERBOARD_COLUMNS, *(extra or []))
 
