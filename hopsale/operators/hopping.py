@@ -148,6 +148,7 @@ def hopping_sums(facts: DataFrame, key: str, t: Column, q: Column,
         runs = window_runs(facts, key, t, q, size_ms, slide_ms, chunk_ms)
         if positive_only:
             runs = runs.where(F.col("quantity") > 0)
+        runs = runs.select(key, "chunk", "seg_start", "seg_end", "quantity")
         runs = runs.repartition(expansion_parallelism(runs), key, "chunk")
         out = explode_segments(runs, slide_ms).select(key, "window_start", "quantity")
     if positive_only:
