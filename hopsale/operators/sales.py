@@ -204,10 +204,9 @@ def rank_priced_runs(runs: DataFrame, top_n: int | None, size_ms: int, slide_ms:
     so the ranking sorts window rows inside the task that produced them: the
     shuffle moves run pieces, not windows. A (category, span) group holds at
     most the category's items times ``span / slide`` windows, whatever the
-    order volume.
+    order volume. The span is rounded down to whole slides (one at least).
     """
-    if span_ms % slide_ms:
-        raise ValueError("span_ms must be a multiple of slide_ms")
+    span_ms = max(slide_ms, span_ms - span_ms % slide_ms)
     floor = F.col("seg_start") - F.pmod(F.col("seg_start"), F.lit(span_ms))
     last = F.col("seg_end") - slide_ms
     spans = F.sequence(floor, last - F.pmod(last, F.lit(span_ms)), F.lit(span_ms).cast("long"))

@@ -248,3 +248,26 @@ def test_exact_double_sum_is_correctly_rounded_in_any_order(spark):
         got = {r.g: r.s for r in df.groupBy("g").agg(sales.exact_double_sum(F.col("v")).alias("s"))
                .collect()}
         assert got == {g: math.fsum(vs) for g, vs in groups.items()}
+
+
+@pytest.mark.parametrize("size,slide", [(21_000, 7_000), (7_200_000, 3_600_000)])
+def test_ranking_with_slides_that_do_not_divide_the_span(spark, size, slide):
+    rnd = random.Random(slide)
+    facts = spark.createDataFrame(
+        [(f"i{rnd.randrange(6)}", rnd.randint(0, 5 * size), rnd.randint(1, 4)) for _ in range(200)],
+        "item_name string, t long, quantity int")
+    items = spark.createDataFrame([(f"i{i}", f"c{i % 2}", float(i + 1)) for i in range(6)],
+                                  "item_name string, category string, price double")
+    got = sales.ranked_window_sales(facts, items, 2, size, slide, chunk_ms=slide * 4)
+    sums = hopping.expanded_window_sums(facts, "item_name", F.col("t"), F.col("quantity"),
+                                        size, slide).where(F.col("quantity") > 0)
+    rows = {}
+    for r in sums.join(items, "item_name").collect():
+        rows.setdefault((r.window_start, r.category), []).append(
+            (-(r.quantity * r.price), r.item_name.encode(), r))
+    want = set()
+    for key, vals in rows.items():
+        for rank, (_, _, r) in enumerate(sorted(vals, key=lambda v: v[:2])[:2], start=1):
+            want.add((r.window_start, r.category, r.item_name, r.quantity, rank))
+    assert {(r.window_start, r.category, r.item_name, r.quantity, r.rank)
+            for r in got.collect()} == want
