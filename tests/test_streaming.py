@@ -253,3 +253,10 @@ def test_continuous_leaderboard_on_five_second_trigger(spark, sf0001, scratch_di
         query.stop()
     assert query.lastProgress is not None
     _same(topo.current("leaderboard"), log_jobs.sales_leaderboard(spark, sf0001))
+
+
+def test_decode_stream_quarantines_like_batch(spark, odd, scratch_dir):
+    orders, quarantine = stream_jobs.decode_orders_to(f"{scratch_dir}/decode-q", spark, odd)
+    batch_log = logs.read_log(spark, f"{odd}/order_log.parquet")
+    _same(quarantine.read().drop("batch"), logs.quarantine(batch_log, deletes_allowed=False))
+    _same(orders.read().drop("batch"), logs.decode_orders(batch_log))
