@@ -1,5 +1,10 @@
 """Streaming jobs over the keyed log tables of a data folder.
 
+Besides the log streams, :class:`OrderFileIngest` watches a folder of order
+text files and publishes each new file to an order log, and
+:func:`files_to_result_text` runs the whole path from text files to the
+result log and its text dump.
+
 Each job reads the logs of ``data_dir`` as streams from the earliest record,
 processes everything available in micro-batches (the ``availableNow``
 trigger), stops, and returns its output table. The same handlers run
