@@ -13,6 +13,7 @@ import base64
 import heapq
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hopsale.llm.pieces import LONGEST_KEPT_PIECE, forget_late, safe_blocks
+from hopsale.llm.pieces import PieceEncoder
 
 # The split pattern that belongs to the public rank files, as published with them.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -75,16 +76,21 @@ class PerfectHash:
 
     def lookup(self, keys: list[bytes]) -> np.ndarray:
         """The slot of every key; any slot for a string that is not a key."""
+        if not keys:
+            return np.zeros(0, np.int64)
         hashes = key_hashes(keys)
         seeds = self.seeds[(hashes % np.uint64(self.buckets)).astype(np.int64)]
         return np.where(seeds < 0, -1 - seeds, self._slot(hashes, np.maximum(seeds, 0)))
 
 
 class ByteBpe:
-    """Encodes and decodes with the tokens and ranks of one vocabulary."""
+    """Encodes and decodes with the tokens and ranks of one vocabulary.
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.ranks, self.pattern = ranks, regex.compile(pattern)
+    ``encode`` maps an Arrow array of texts to their ids, each distinct piece once.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks, self.pattern = ranks, regex.compile(SPLIT_PATTERN)
         self.tokens = {rank: token for token, rank in ranks.items()}
         keys = list(ranks)
         self.whole = PerfectHash(keys)
@@ -92,7 +98,7 @@ class ByteBpe:
         self.slot_ids = [0] * len(keys)
         for key, slot in zip(keys, self.whole.slots.tolist()):
             self.slot_keys[slot], self.slot_ids[slot] = key, ranks[key]
-        self.known: dict[str, bytes] = {}
+        self.encode = PieceEncoder(self.encoded)
 
     def merged(self, piece: bytes) -> list[int]:
         """Ids of a piece that is no token itself: merge the lowest rank first."""
@@ -116,41 +122,26 @@ class ByteBpe:
                 heapq.heappush(heap, (rank, h, len(parts[h]) + size))
         return [ranks[part] for part in parts if part is not None]
 
-    def _learn(self, pieces: set[str]) -> None:
-        if not pieces:
-            return
-        keys = [piece.encode() for piece in pieces]
-        for piece, key, slot in zip(pieces, keys, self.whole.lookup(keys).tolist()):
-            ids = [self.slot_ids[slot]] if self.slot_keys[slot] == key else self.merged(key)
-            self.known[piece] = np.array(ids, "<u4").tobytes()
-
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers; null is empty."""
-        for text in texts:
-            ids = []
-            for block in safe_blocks(text or ""):
-                pieces = self.pattern.findall(block)
-                new = set(pieces).difference(self.known)
-                self._learn(new)
-                ids.append(b"".join(map(self.known.__getitem__, pieces)))
-                for piece in new:
-                    if len(piece) > LONGEST_KEPT_PIECE:
-                        del self.known[piece]
-                forget_late(self.known)
-            yield b"".join(ids)
+    def encoded(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        split = [[match.encode() for match in self.pattern.findall(text)] for text in texts]
+        matches = list(chain.from_iterable(split))
+        ids = iter([[self.slot_ids[slot]] if self.slot_keys[slot] == match else self.merged(match)
+                    for match, slot in zip(matches, self.whole.lookup(matches).tolist())])
+        return [np.array(list(chain.from_iterable(islice(ids, len(own)))), "<u4").tobytes() for own in split]
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 @lru_cache(maxsize=2)
-def load_ranks(ranks_file: str, pattern: str = SPLIT_PATTERN) -> ByteBpe:
+def load_ranks(ranks_file: str) -> ByteBpe:
     """The vocabulary of a rank file; kept for the Python worker's next tasks."""
     with open(ranks_file, "rb") as file:
-        return ByteBpe({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}, pattern)
+        return ByteBpe({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)})
 
 
-def encode_bytes(text: Column, ranks_file: str, pattern: str = SPLIT_PATTERN) -> Column:
+def encode_bytes(text: Column, ranks_file: str) -> Column:
     """Token ids of each whole text, as little-endian unsigned 32-bit integers.
 
     Null and empty texts have no ids. Special tokens' strings are ordinary text.
@@ -160,9 +151,9 @@ def encode_bytes(text: Column, ranks_file: str, pattern: str = SPLIT_PATTERN) ->
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = load_ranks(ranks_file, pattern)
+        bpe = load_ranks(ranks_file)
         for texts in batches:
-            yield pa.array(bpe.encode(texts.to_pylist()), pa.binary())
+            yield bpe.encode(texts)
 
     return encode(text)
 

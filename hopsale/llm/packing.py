@@ -172,7 +172,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, lengt
         key_type = None
         for batch in batches:
             key_type = batch.column(0).type
-            for one, ids in zip(batch.column(0).to_pylist(), encoder(batch.column(1).to_pylist())):
+            for one, ids in zip(batch.column(0).to_pylist(), encoder(batch.column(1)).to_pylist()):
                 ready += packer.add((one, ids + end), len(ids) // 4 + 1)
                 if len(ready) >= PIECES_PER_BATCH:
                     yield rows()

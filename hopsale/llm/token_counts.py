@@ -24,6 +24,6 @@ def token_count(text: Column, tokenizer_file: str) -> Column:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lengths = length_encoder(tokenizer_file)
         for texts in batches:
-            yield pa.array(lengths(texts.to_pylist()), pa.int64())
+            yield lengths(texts)
 
     return count(text)

@@ -24,6 +24,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from hopsale.llm.pieces import id_encoder
 
@@ -97,9 +98,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = id_encoder(tokenizer_file)
-        widest = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
-        dtype, end = np.dtype("<u2" if widest <= 1 << 16 else "<u4"), end_id.to_bytes(4, "little")
+        encoder, end = id_encoder(tokenizer_file), end_id.to_bytes(4, "little")
         part, writer = TaskContext.get().partitionId(), None
         files, root = fs.FileSystem.from_uri(folder)
         name = f"part-{part:05d}-{uuid.uuid4().hex}.arrow"
@@ -109,7 +108,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
                 files.create_dir(root, recursive=True)
                 sink = files.open_output_stream(f"{root}/{name}")
                 writer = SequenceWriter(sink, keys.type, length, dtype)
-            for one, ids in zip(keys.to_pylist(), encoder(batch.column(1).to_pylist())):
+            for one, ids in zip(keys.to_pylist(), encoder(batch.column(1)).to_pylist()):
                 writer.add(one, np.frombuffer(ids + end, "<u4").astype(dtype))
         if writer is not None:
             writer.close()
@@ -119,6 +118,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
                                   names=["part", "file", "n_documents", "n_tokens"]).cast(
                 pa.schema({"part": pa.int32(), "file": pa.string(), "n_documents": pa.int64(), "n_tokens": pa.int64()}))
 
+    widest = max(Tokenizer.from_file(tokenizer_file).get_vocab_size(), end_id + 1)
+    dtype = np.dtype("<u2" if widest <= 1 << 16 else "<u4")
     ordered = (documents.select(F.col(key), F.col(text))
                .repartitionByRange(key, F.xxhash64(text))
                .sortWithinPartitions(key, text))

@@ -19,11 +19,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopsale.llm.pieces import forget_late, safe_blocks
 from hopsale.llm.sampling import labelled_sample
 
 WORD = re.compile(r"\w+")
 HASH_BITS = 20
+MOST_HASHES = 1_000_000
 NEXT, SKIP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 SPREAD = np.uint64(0xFF51AFD7ED558CCD)
 
@@ -39,12 +39,11 @@ _hashes = WordHashes()
 
 def features(text: str) -> np.ndarray:
     """Distinct hashed words, word pairs, and pairs that skip one word."""
-    parts = []
-    for block in safe_blocks(text.lower()):
-        words = WORD.findall(block)
-        h = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
-        forget_late(_hashes)
-        parts += [h, h[:-1] * NEXT + h[1:], h[:-2] * SKIP + h[2:]]
+    words = WORD.findall(text.lower())
+    h = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    if len(_hashes) > MOST_HASHES:
+        _hashes.clear()
+    parts = (h, h[:-1] * NEXT + h[1:], h[:-2] * SKIP + h[2:])
     return np.unique((np.concatenate(parts) * SPREAD >> np.uint64(64 - HASH_BITS)).astype(np.int32))
 
 

@@ -7,13 +7,16 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hopsale.llm import byte_bpe, packing, pieces, token_counts, token_files
-from tests.llm.conftest import ODD_TEXTS, words
+from tests.llm.conftest import ODD_TEXTS
+
+NOISE = " \n\t ab.'s1\u00e9\u3000\x85\x1c\xa0\u00ab\u201c\u2028\u0301\U0001f389"
 
 
 def library_ids(path, text):
@@ -28,15 +31,27 @@ def from_bytes(ids):
 def test_pieces_give_the_ids_of_whole_texts(tokenizer_dir, name, monkeypatch):
     path = os.path.join(tokenizer_dir, name)
     rng = random.Random(5)
-    noise = ["".join(rng.choice(" \n\t ab.'s1é　\x85́🎉") for _ in range(300)) for _ in range(30)]
+    noise = ["".join(rng.choice(NOISE) for _ in range(rng.randrange(300))) for _ in range(200)]
     texts = ODD_TEXTS + noise
-    expected = [library_ids(path, t) for t in texts]
-    encoder = pieces.PieceEncoder(path, lambda e: np.array(e.ids, "<u4").tobytes(), b"".join)
-    assert [from_bytes(x) for x in encoder(texts)] == expected
-    monkeypatch.setattr(pieces, "BLOCK_CHARS", 50)
-    monkeypatch.setattr(pieces, "KEPT_PIECES", 20)
-    monkeypatch.setattr(pieces.safe_blocks, "__defaults__", (50,))
-    assert [from_bytes(x) for x in encoder(texts)] == expected
+    library = Tokenizer.from_file(path)
+    expected = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    for group, batch, kept in ((1 << 23, 1 << 16, 10 ** 6), (500, 40, 30)):
+        monkeypatch.setattr(pieces, "GROUP_BYTES", group)
+        monkeypatch.setattr(pieces.byte_balanced, "__defaults__", (batch,))
+        monkeypatch.setattr(pieces, "KEPT_PIECES", kept)
+        pieces.id_encoder.cache_clear()
+        encoder = pieces.id_encoder(path)
+        assert [from_bytes(x) for x in encoder(pa.array(texts)).to_pylist()] == expected
+        assert [from_bytes(x) for x in encoder(pa.array(texts, pa.large_string())[5:]).to_pylist()] == expected[5:]
+        assert len(encoder.known) <= kept + len(expected) and len(encoder(pa.array([], pa.string()))) == 0
+
+
+def test_batches_are_balanced_by_bytes():
+    rng = random.Random(1)
+    texts = ["é" * rng.randrange(1, 50) for _ in range(500)] + ["x" * 5000] + ["y"] * 300
+    batches = list(pieces.byte_balanced(texts, 1000))
+    assert [t for b in batches for t in b] == texts and all(batches)
+    assert all(sum(len(t.encode()) for t in b[:-1]) <= 1000 for b in batches) and len(batches) < 40
 
 
 def test_token_counts(odd_documents, no_documents, tokenizer_dir):
@@ -127,10 +142,3 @@ def test_packing_places_each_id_once(odd_documents, tokenizer_dir, length):
 
 def test_packing_an_empty_table(no_documents, tokenizer_dir):
     assert packing.pack_documents(no_documents, os.path.join(tokenizer_dir, "byte_bpe_50k.json"), 0).count() == 0
-
-
-def test_long_texts_are_cut_only_where_tokens_end():
-    text = words(3, 500) + "  \n" + words(4, 500)
-    blocks = list(pieces.safe_blocks(text, 100))
-    assert "".join(blocks) == text and len(blocks) > 20
-    assert all(b[0] == " " and b[1] != " " for b in blocks[1:])
