@@ -5,9 +5,9 @@ locates them, so any sequence can be read without the ones before it. A row is
 one sequence:
 
 * ``ids``: fixed-size list of token ids, 16 bits wide where the vocabulary fits;
-* ``mask``: fixed-size list of 0 (padding), 1 (a token) or 2 (the last token of
-  a document);
-* ``documents``: the keys of the documents that end in the sequence, in order.
+* ``mask``: fixed-size list of booleans, false for padding;
+* ``documents`` and ``ends``: the keys of the documents that end in the sequence, in
+  order, and the positions of their last ids.
 
 Documents follow each other without gaps, in ascending order of their key over
 all files, and only a file's last sequence is padded.
@@ -29,6 +29,7 @@ from tokenizers import Tokenizer
 from hopsale.llm.pieces import id_encoder
 
 SEQUENCES_PER_BATCH = 256
+ROWS_AT_ONCE = 1000
 MANIFEST = "part int, file string, n_documents bigint, n_tokens bigint"
 
 
@@ -39,8 +40,9 @@ class SequenceWriter:
         self.length, self.dtype, self.key_type = length, dtype, key_type
         self.schema = pa.schema({
             "ids": pa.list_(pa.from_numpy_dtype(dtype), length),
-            "mask": pa.list_(pa.uint8(), length),
+            "mask": pa.list_(pa.bool_(), length),
             "documents": pa.list_(key_type),
+            "ends": pa.list_(pa.int32()),
         })
         self.writer = pa.ipc.new_file(sink, self.schema)
         self.ids, self.keys, self.ends = [], [], []
@@ -64,15 +66,14 @@ class SequenceWriter:
         size = rows * self.length
         held, ends = np.concatenate(self.ids), np.array(self.ends, np.int64)
         done = int(np.searchsorted(ends, size))
-        ids, mask = np.zeros(size, self.dtype), np.zeros(size, np.uint8)
-        used = min(size, self.held)
-        ids[:used], mask[:used] = held[:used], 1
-        mask[ends[:done]] = 2
-        offsets = np.searchsorted(ends[:done], np.arange(rows + 1) * self.length)
+        ids, used = np.zeros(size, self.dtype), min(size, self.held)
+        ids[:used] = held[:used]
+        offsets = pa.array(np.searchsorted(ends[:done], np.arange(rows + 1) * self.length), pa.int32())
         columns = [
             pa.FixedSizeListArray.from_arrays(pa.array(ids), self.length),
-            pa.FixedSizeListArray.from_arrays(pa.array(mask), self.length),
-            pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(self.keys[:done], self.key_type)),
+            pa.FixedSizeListArray.from_arrays(pa.array(np.arange(size) < used), self.length),
+            pa.ListArray.from_arrays(offsets, pa.array(self.keys[:done], self.key_type)),
+            pa.ListArray.from_arrays(offsets, pa.array(ends[:done] % self.length, pa.int32())),
         ]
         for at in range(0, rows, SEQUENCES_PER_BATCH):
             batch = pa.record_batch([c.slice(at, SEQUENCES_PER_BATCH) for c in columns], schema=self.schema)
@@ -102,9 +103,9 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
         part, writer = TaskContext.get().partitionId(), None
         files, root = fs.FileSystem.from_uri(folder)
         name = f"part-{part:05d}-{uuid.uuid4().hex}.arrow"
-        for batch in batches:
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, len(b), ROWS_AT_ONCE)):
             keys = batch.column(0)
-            if writer is None and len(keys):
+            if writer is None:
                 files.create_dir(root, recursive=True)
                 sink = files.open_output_stream(f"{root}/{name}")
                 writer = SequenceWriter(sink, keys.type, length, dtype)
@@ -133,11 +134,11 @@ def open_token_file(file: str) -> pa.ipc.RecordBatchFileReader:
     return pa.ipc.open_file(pa.memory_map(path) if local else files.open_input_file(path))
 
 
-def sequence(reader: pa.ipc.RecordBatchFileReader, row: int) -> tuple[np.ndarray, np.ndarray]:
+def sequence(reader: pa.ipc.RecordBatchFileReader, row: int) -> tuple[np.ndarray, pa.BooleanArray]:
     """Ids and mask of one sequence, as views of the file's bytes."""
     batch = reader.get_batch(row // SEQUENCES_PER_BATCH)
     at = row % SEQUENCES_PER_BATCH
-    return tuple(batch.column(name)[at].values.to_numpy(zero_copy_only=True) for name in ("ids", "mask"))
+    return batch.column("ids")[at].values.to_numpy(zero_copy_only=True), batch.column("mask")[at].values
 
 
 def file_documents(file: str) -> Iterator[tuple[list, list[bytes]]]:
@@ -145,8 +146,9 @@ def file_documents(file: str) -> Iterator[tuple[list, list[bytes]]]:
     reader, begun = open_token_file(file), []
     for i in range(reader.num_record_batches):
         batch = reader.get_batch(i)
-        ids, mask = (batch.column(c).flatten().to_numpy(zero_copy_only=True) for c in ("ids", "mask"))
-        data, ends = ids.astype("<u4").tobytes(), np.flatnonzero(mask == 2) + 1
+        ids, length = batch.column("ids").flatten().to_numpy(zero_copy_only=True), batch.schema.field("ids").type.list_size
+        data, rows = ids.astype("<u4").tobytes(), np.repeat(np.arange(len(batch)), batch.column("ends").value_lengths())
+        ends = rows * length + batch.column("ends").flatten().to_numpy() + 1
         texts, start = [], 0
         for end in ends.tolist():
             texts.append(b"".join([*begun, data[4 * start:4 * end]]))

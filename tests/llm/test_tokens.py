@@ -101,7 +101,7 @@ def test_token_files_hold_all_documents_in_order(odd_documents, no_documents, to
         for i in range(n):
             ids, mask = token_files.sequence(reader, i)
             assert len(ids) == len(mask) == 64
-            read += ids[mask > 0].tolist()
+            read += ids[:mask.true_count].tolist()
     assert read == stream
     empty = token_files.write_token_files(no_documents, f"file://{tmp_path}/none", path, end_id=2)
     assert token_files.read_token_files(empty).count() == 0
