@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 from hopsale.llm.pieces import id_encoder
 
 SEQUENCES_PER_BATCH = 256
-ROWS_AT_ONCE = 1000
+ROWS_AT_ONCE = 5000
 MANIFEST = "part int, file string, n_documents bigint, n_tokens bigint"
 
 
