@@ -7,6 +7,7 @@ list of weights that is small enough to send to every executor.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -85,7 +86,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
     """Learn from up to ``per_class`` labelled documents of either class.
 
     The sample's bound also bounds the one task that learns and the model that comes
-    back. Without labelled documents every text scores 0.5.
+    back. If it changes the classes' shares, the intercept is set back to the shares of
+    all labels, so scores mean the same whatever the number of labels. Without labelled documents every text scores 0.5.
     """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +99,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
     rows = labelled_sample(documents, labels, label, per_class, key, text).mapInArrow(
         fit, "feature int, weight double").toArrow()
     at, weights = rows.column("feature").to_numpy(), rows.column("weight").to_numpy()
-    return ToxicityModel(at[at >= 0], weights[at >= 0], float(weights[at < 0].sum()))
+    counts = {row[0]: row[1] for row in labels.where(F.col(label).isin(0, 1)).groupBy(label).count().collect()}
+    dropped = {value: math.log(n / min(n, per_class)) for value, n in counts.items()}
+    return ToxicityModel(at[at >= 0], weights[at >= 0],
+                         float(weights[at < 0].sum()) + dropped.get(1, 0.0) - dropped.get(0, 0.0))
 
 
 @lru_cache(maxsize=1)
