@@ -168,3 +168,21 @@ def decode_bytes(ids: Column, ranks_file: str) -> Column:
             yield pa.array((bpe.decode(x or b"") for x in each.to_pylist()), pa.binary())
 
     return decode(ids)
+
+
+def round_trip(text: Column, ranks_file: str) -> Column:
+    """``ids`` of each whole text and the bytes ``decoded`` from them, in one pass.
+
+    For checks of a corpus: one Python worker does both, where ``decode_bytes`` of
+    ``encode_bytes`` would need two with the vocabulary in memory.
+    """
+
+    @F.arrow_udf("ids binary, decoded binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = load_ranks(ranks_file)
+        for texts in batches:
+            ids = bpe.encode(texts)
+            decoded = pa.array((bpe.decode(x.as_buffer()) for x in ids), pa.binary())
+            yield pa.StructArray.from_arrays([ids, decoded], names=["ids", "decoded"])
+
+    return both(text)

@@ -80,8 +80,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again; digests of the ids and of the decoded bytes."""
     ranks = tokenizer("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
-    encoded = table(spark, data_dir, "documents").select("doc_id", byte_bpe.encode_bytes(F.col("text"), ranks).alias("ids"))
-    return encoded.select("doc_id", "ids", byte_bpe.decode_bytes(F.col("ids"), ranks).alias("decoded")).select(
+    coded = table(spark, data_dir, "documents").select("doc_id", byte_bpe.round_trip(F.col("text"), ranks).alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id", (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -67,7 +67,9 @@ def test_byte_bpe_equals_the_library_and_decodes(odd_documents, tokenizer_dir):
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
     library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     ids = odd_documents.select("text", byte_bpe.encode_bytes(F.col("text"), path).alias("ids"))
-    for r in ids.withColumn("back", byte_bpe.decode_bytes(F.col("ids"), path)).collect():
+    both = byte_bpe.round_trip(F.col("text"), path)
+    for r in ids.withColumn("back", byte_bpe.decode_bytes(F.col("ids"), path)).withColumn("both", both).collect():
+        assert (r.both.ids, r.both.decoded) == (r.ids, r.back)
         assert from_bytes(r.ids) == library.encode_ordinary(r.text or "")
         assert bytes(r.back) == (r.text or "").encode()
 
