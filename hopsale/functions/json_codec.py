@@ -24,18 +24,16 @@ def payload_text(value: Column) -> Column:
 def parse_object(text: Column) -> tuple[Column, Column]:
     """Parse payload text; return (variant, is_object).
 
-    ``is_object`` is true only when the whole text is one JSON object: the
-    parser must succeed, the text must open with ``{`` and close with ``}``
-    (surrounding JSON whitespace allowed), so trailing garbage after a
-    complete object is rejected as well.
+    ``is_object`` is true only when the whole text is valid UTF-8 and one JSON
+    object. The parser stops after the first value, so the text is parsed as the
+    first element of an array whose second is a hash of the text: whatever else
+    follows the object breaks the array or takes the hash's place.
     """
-    v = F.try_parse_json(text)
-    is_object = (
-        v.isNotNull()
-        & text.rlike("^" + _JSON_WS + "\\{")
-        & text.rlike("\\}" + _JSON_WS + "$")
-    )
-    return v, F.coalesce(is_object, F.lit(False))
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    is_object = (text.rlike("^" + _JSON_WS + "\\{") & F.is_valid_utf8(text)
+                 & (F.try_variant_get(sealed, "$[1]", "bigint") == seal))
+    return F.try_variant_get(sealed, "$[0]", "variant"), F.coalesce(is_object, F.lit(False))
 
 
 def _int_like(type_name: Column) -> Column:
@@ -74,7 +72,26 @@ def encode_fields(fields: list[tuple[str, str, str]]) -> Column:
     """JSON object text of the given columns, fields in order, nulls written as null.
 
     Strings are escaped as JSON strings with non-ASCII characters kept,
-    integers written as integers and doubles as round-trip numbers.
+    integers written as integers and doubles as round-trip numbers. JSON has no
+    infinity: it is written as a number that overflows to it. NaN becomes null.
     """
-    struct = F.struct(*[F.col(col).alias(json_name) for col, json_name, _ in fields])
-    return F.to_json(struct, {"ignoreNullFields": "false"})
+    def text(*columns: Column) -> Column:
+        return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+    whole = text(*[F.col(col).alias(name) for col, name, _ in fields])
+    doubles = [F.col(col) for col, _, kind in fields if kind == "double"]
+    if not doubles:
+        return whole
+    parts = []
+    for col, name, kind in fields:
+        part = text(F.col(col).alias(name))
+        part = F.substring(part, F.lit(2), F.length(part) - 2)
+        if kind == "double":
+            number = F.when(F.isnan(col), "null").when(F.col(col) == float("inf"), "1e999").when(
+                F.col(col) == float("-inf"), "-1e999")
+            part = F.coalesce(F.concat(F.lit(f'"{name}":'), number), part)
+        parts.append(part)
+    special = F.lit(False)
+    for x in doubles:
+        special = special | F.coalesce(F.isnan(x) | (F.abs(x) == float("inf")), F.lit(False))
+    return F.when(special, F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))).otherwise(whole)

@@ -101,19 +101,6 @@ def segments(points: DataFrame, key: str) -> DataFrame:
     return runs.where(F.col("live") > 0)
 
 
-def expansion_parallelism(df: DataFrame) -> int:
-    """Partition count for runs that are about to be expanded into windows.
-
-    Runs are small, so adaptive execution would coalesce their shuffle into a
-    handful of partitions and the (much larger) expansion would then run on a
-    handful of cores. An explicit count, the session's shuffle parallelism, is
-    kept as is by adaptive execution.
-    """
-    spark = df.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-               spark.sparkContext.defaultParallelism)
-
-
 def explode_segments(runs: DataFrame, slide_ms: int) -> DataFrame:
     """One row per window start of every run (narrow, no shuffle)."""
     starts = F.sequence(F.col("seg_start"), F.col("seg_end") - slide_ms,
@@ -149,7 +136,7 @@ def hopping_sums(facts: DataFrame, key: str, t: Column, q: Column,
         if positive_only:
             runs = runs.where(F.col("quantity") > 0)
         runs = runs.select(key, "chunk", "seg_start", "seg_end", "quantity")
-        runs = runs.repartition(expansion_parallelism(runs), key, "chunk")
+        runs = runs.repartition(key, "chunk")
         out = explode_segments(runs, slide_ms).select(key, "window_start", "quantity")
     if positive_only:
         out = out.where(F.col("quantity") > 0)

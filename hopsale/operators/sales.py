@@ -14,35 +14,44 @@ from pyspark.sql import functions as F
 from hopsale import schemas
 from hopsale.operators import changelog, hopping
 from hopsale.operators.ranking import rank_by_revenue
+from hopsale.sources.logs import representable
 
 ITEM_ATTRS = ["category", "price"]
 
 # Fixed point for exact sums of doubles: fractions are counted in units of
 # 2^-62, finer than any bit of a double of magnitude 2^-10 or more.
 _FRACTION_BITS = 62
+# Larger magnitudes are summed apart, each range of 48 bits in its own scale.
+_RANGE_BITS = 48
 
 
 def exact_double_sum(x: Column) -> Column:
-    """Sum of a double column, exact and rounded to a double once.
-
-    A double sum depends on the order of its terms. Each value is split into
-    its integer part and its fraction in units of 2^-62; both convert to
-    integers exactly (smaller values lose less than 2^-62), their sum is exact
-    in ``decimal(38,0)``, and the total is rounded once through its decimal
-    text. The sum is associative and commutative, so partial sums combine
-    map-side in any order. Values must be below 2^63 in magnitude.
+    """Sum of a double column that does not depend on the order of its terms.
+
+    A value is split into its integer part and its fraction in units of 2^-62;
+    both convert to integers exactly (smaller values lose less than 2^-62), and
+    their sum in ``decimal(38,0)`` is exact. Values of 2^48 and more are first
+    scaled down by a power of two, one sum per range, and the ranges are added
+    in a fixed order. Partial sums therefore combine map-side in any order. NaN
+    gives NaN, as do infinities of both signs; one infinity gives itself.
     """
-    scale = float(2 ** _FRACTION_BITS)
-    whole = x.cast("long")
-    frac = ((x - whole) * F.lit(scale)).cast("long")
-    units = (whole.cast("decimal(20,0)") * F.lit(2 ** _FRACTION_BITS).cast("decimal(20,0)")
-             + frac.cast("decimal(20,0)"))
-    return F.sum(units).cast("string").cast("double") * F.lit(2.0 ** -_FRACTION_BITS)
+    infinity, units = float("inf"), F.lit(2 ** _FRACTION_BITS).cast("decimal(20,0)")
+    size, total = F.abs(x), F.when(F.count(x) > 0, F.lit(0.0))
+    for low in range(1008 - 1008 % _RANGE_BITS, -1, -_RANGE_BITS):
+        high = 2.0 ** (low + _RANGE_BITS) if low + _RANGE_BITS < 1024 else infinity
+        y = F.when((size < high) & (size >= (2.0 ** low if low else 0.0)), x * 2.0 ** -low)
+        whole = y.cast("long")
+        fraction = ((y - whole) * float(2 ** _FRACTION_BITS)).cast("long")
+        part = F.sum(whole.cast("decimal(20,0)") * units + fraction.cast("decimal(20,0)"))
+        total = total + F.coalesce(part.cast("string").cast("double") * 2.0 ** -_FRACTION_BITS * 2.0 ** low, F.lit(0.0))
+    special = F.sum(F.when(F.isnan(x) | (size == infinity), x))
+    return F.coalesce(special, total)
 
 
-def order_time_ms(orders: DataFrame | None = None) -> Column:
-    """Event time of an order in epoch ms: its transaction time, else the record time."""
-    return F.coalesce(F.col("transaction_ts"), F.unix_millis(F.col("record_ts")))
+def order_time_ms() -> Column:
+    """Event time of an order in epoch ms: its transaction time, else the record
+    time, also where the former is too far off for a timestamp."""
+    return F.coalesce(representable(F.col("transaction_ts")), F.unix_millis(F.col("record_ts")))
 
 
 def orders_with_users(orders: DataFrame, users: DataFrame) -> DataFrame:
@@ -138,7 +147,7 @@ def sales_from_priced_runs(runs: DataFrame, size_ms: int, slide_ms: int,
                            extra: list[str] | None = None) -> DataFrame:
     """Window rows of priced runs: expanded where they are."""
     runs = _run_columns(runs, extra or [])
-    runs = runs.repartition(hopping.expansion_parallelism(runs), "item_name", "chunk")
+    runs = runs.repartition("item_name", "chunk")
     out = hopping.explode_segments(runs, slide_ms).withColumn(
         "window_end", F.col("window_start") + size_ms)
     return out.select(*schemas.WINDOWED_SALES_COLUMNS, *(extra or []))
@@ -213,7 +222,7 @@ def rank_priced_runs(runs: DataFrame, top_n: int | None, size_ms: int, slide_ms:
     pieces = (_run_columns(runs, extra or []).withColumn("_span", F.explode(spans))
               .withColumn("seg_start", F.greatest(F.col("seg_start"), F.col("_span")))
               .withColumn("seg_end", F.least(F.col("seg_end"), F.col("_span") + span_ms)))
-    pieces = pieces.repartition(hopping.expansion_parallelism(pieces), "category", "_span")
+    pieces = pieces.repartition("category", "_span")
     rows = (hopping.explode_segments(pieces, slide_ms)
             .withColumn("window_end", F.col("window_start") + size_ms))
     ranked = rank_by_revenue(rows, ["window_start", "category", "_span"], top_n)

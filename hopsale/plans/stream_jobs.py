@@ -10,7 +10,7 @@ processes everything available in micro-batches (the ``availableNow``
 trigger), stops, and returns its output table. The same handlers run
 continuously with a processing-time trigger (see :func:`start_sales`).
 Checkpoints, state and outputs go to a fresh folder under the session's
-checkpoint folder; a restart with the same folder resumes where it stopped.
+checkpoint folder; a restart with the same folder (``root``) resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from hopsale import schemas
 from hopsale.operators import sales
 from hopsale.plans.file_jobs import publish_files
-from hopsale.session import table_path
+from hopsale.session import run_folder, table_path
 from hopsale.sources import feeds, logs, publish
 from hopsale.streaming import runner
 from hopsale.streaming.sources import feed_file_stream, log_stream
@@ -49,7 +49,7 @@ def run_sales(spark: SparkSession, data_dir: str, outputs, name: str,
               logs_read=("order", "user", "item"), root: str | None = None,
               **options) -> SalesTopology:
     """Run the sales topology over the logs of ``data_dir`` until caught up."""
-    root = root or runner.stream_root(spark, name)
+    root = root or run_folder(spark, name)
     topo = SalesTopology(spark, f"{root}/state", outputs, **options)
     q = start_sales_stream(topo, log_paths(data_dir, logs_read), f"{root}/checkpoint")
     q.awaitTermination()
@@ -117,8 +117,8 @@ def stream_item_window_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- changelog snapshots -----------------------------------------------------------
 
 def _run_changelog(spark: SparkSession, data_dir: str, log: str, name_col: str,
-                   attrs, decode) -> DataFrame:
-    root = runner.stream_root(spark, f"{log}-latest")
+                   attrs, decode, root: str | None) -> DataFrame:
+    root = root or run_folder(spark, f"{log}-latest")
     snap = ChangelogSnapshot(spark, f"{root}/snapshot", name_col, attrs)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -129,14 +129,16 @@ def _run_changelog(spark: SparkSession, data_dir: str, log: str, name_col: str,
     return snap.read_current()
 
 
-def stream_users_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_users_latest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Current user table kept up to date from the user changelog stream."""
-    return _run_changelog(spark, data_dir, "user", "user_name", USER_ATTRS, logs.decode_users)
+    return _run_changelog(spark, data_dir, "user", "user_name", USER_ATTRS,
+                          logs.decode_users, root)
 
 
-def stream_items_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_items_latest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Current item table kept up to date from the item changelog stream."""
-    return _run_changelog(spark, data_dir, "item", "item_name", ITEM_ATTRS, logs.decode_items)
+    return _run_changelog(spark, data_dir, "item", "item_name", ITEM_ATTRS,
+                          logs.decode_items, root)
 
 
 # -- decoding, enrichment and export ------------------------------------------------
@@ -176,17 +178,18 @@ def decode_orders_to(root: str, spark: SparkSession, data_dir: str) -> tuple[Bat
 def stream_decode_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed orders decoded from the order log stream, each record exactly once;
     undecodable records go to a quarantine table."""
-    orders, _ = decode_orders_to(runner.stream_root(spark, "decode-orders"), spark, data_dir)
+    orders, _ = decode_orders_to(run_folder(spark, "decode-orders"), spark, data_dir)
     return orders.read().drop("batch")
 
 
-def stream_young_buyer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_young_buyer_orders(spark: SparkSession, data_dir: str,
+                              root: str | None = None) -> DataFrame:
     """Streaming orders enriched with the buyer's current age, buyers aged 18 to 35.
 
     Each micro-batch first folds its user changes into the user snapshot,
     then joins its orders with that snapshot.
     """
-    root = runner.stream_root(spark, "young-buyer-orders")
+    root = root or run_folder(spark, "young-buyer-orders")
     users = ChangelogSnapshot(spark, f"{root}/users", "user_name", USER_ATTRS)
     out = BatchTable(spark, f"{root}/orders", YOUNG)
 
@@ -204,13 +207,13 @@ def stream_young_buyer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_export_log(spark: SparkSession, data_dir: str, partition: int | None = 0,
-                      client_id: str = "consumer11") -> DataFrame:
+                      client_id: str = "consumer11", root: str | None = None) -> DataFrame:
     """Audit lines appended for each new record of an order-log partition.
 
     Each micro-batch appends its lines to a text folder (one sub-folder per
     batch, replaced on retry) and keeps ``(offset, line)`` rows beside it.
     """
-    root = runner.stream_root(spark, "export-log")
+    root = root or run_folder(spark, "export-log")
     lines = BatchTable(spark, f"{root}/lines", LINES)
     text_root = f"{root}/text"
 
@@ -237,7 +240,7 @@ def files_to_result_text(spark: SparkSession, data_dir: str,
     Rejected feed lines go to a quarantine table beside the logs. Returns the
     result log's records as ``key, value`` text, one row per record.
     """
-    root = runner.stream_root(spark, "files-to-result")
+    root = run_folder(spark, "files-to-result")
     paths = publish_files(spark, data_dir, f"{root}/logs")
     topo = SalesTopology(spark, f"{root}/state", ("sales",),
                          result_partitions=RESULT_PARTITIONS)

@@ -9,7 +9,6 @@ dimension is small, and skewed buyer or item keys are split automatically.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,34 +45,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Taken from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint
-    directory). On a cluster this must be a shared file system; the jobs never
-    fall back to a machine-local folder on their own.
+    directory). All machines of a cluster must share it, so the jobs never
+    choose a folder of their own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext._jsc.sc().getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or (current.get() if current.isDefined() else None)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; streaming and lineage-cutting jobs "
-            "need a shared folder for their checkpoints")
+        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their checkpoints")
     return root
 
 
-def ensure_checkpoint_root(spark: SparkSession, fallback: str) -> str:
-    """Return the session's checkpoint folder, setting ``fallback`` only when unset.
-
-    For local runs and tests, where no shared folder is configured.
-    """
-    try:
-        return checkpoint_root(spark)
-    except RuntimeError:
-        os.makedirs(fallback, exist_ok=True)
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
-        return fallback
-
-
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run."""
     root = checkpoint_root(spark).rstrip("/")

@@ -20,16 +20,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopsale.sources.logs import spread
-
 # Java's \s: space, tab, LF, VT, FF, CR.
-_WS = "[ \\t\\n\\x0B\\f\\r]"
+_WS = " \t\n\x0b\f\r"
+_CONTROLS = "".join(map(chr, range(33)))
 FEED_ID = ["file_name", "line_no"]
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of a feed table (parquet: file_name, line_no, line)."""
-    return spread(spark.read.parquet(path), FEED_ID)
+    return spark.read.parquet(path)
 
 
 def is_blank(line: Column) -> Column:
@@ -38,9 +37,22 @@ def is_blank(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Fields of a line after removing the trailing run of commas."""
-    body = F.regexp_replace(line, _WS + "*," + "[ \\t\\n\\x0B\\f\\r,]*\\z", "")
-    return F.split(body, _WS + "*," + _WS + "*", -1)
+    """Parts between the commas of a line without its trailing run of commas.
+
+    Plain splitting and trimming take time in proportion to the line's length;
+    patterns that allow blanks around a comma try again at every blank.
+    """
+    stripped = F.rtrim(line, F.lit("," + _WS))
+    tail = F.substring(line, F.length(stripped) + 1, F.length(line))
+    return F.split(F.when(F.contains(tail, F.lit(",")), stripped).otherwise(line), ",", -1)
+
+
+def trimmed_fields(parts: Column) -> Column:
+    """Four fields without the whitespace that faces a comma; other counts as they are."""
+    ws = F.lit(_WS)
+    first, second, third, fourth = (F.get(parts, i) for i in range(4))
+    return F.when(F.size(parts) == 4, F.array(
+        F.rtrim(first, ws), F.trim(second, ws), F.trim(third, ws), F.ltrim(fourth, ws))).otherwise(parts)
 
 
 def strict_int(text: Column) -> Column:
@@ -51,7 +63,7 @@ def strict_int(text: Column) -> Column:
 def strict_double(text: Column) -> Column:
     """Double after trimming characters up to U+0020 at both ends: a decimal
     number with optional sign, fraction and exponent, or NaN / Infinity."""
-    t = F.regexp_replace(text, "^[\\x00-\\x20]+|[\\x00-\\x20]+\\z", "")
+    t = F.trim(text, F.lit(_CONTROLS))
     number = "^[+-]?(NaN|Infinity|([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?)\\z"
     nan = t.rlike("^[+-]?NaN\\z")
     inf = t.rlike("^[+]?Infinity\\z")
@@ -91,6 +103,7 @@ def _classified(feed: DataFrame, layout) -> DataFrame:
     """
     f = feed.select(*FEED_ID, "line", is_blank(F.col("line")).alias("_blank"),
                     split_fields(F.col("line")).alias("_f"))
+    f = f.withColumn("_f", trimmed_fields(F.col("_f")))
     typed = []
     checks = []
     for i, (name, parser) in enumerate(layout):

@@ -16,29 +16,17 @@ from pyspark.sql import functions as F
 from hopsale import schemas
 from hopsale.functions.json_codec import decode_fields, json_field, parse_object, payload_text
 
-RECORD_ID = ["topic", "partition", "offset"]
+# Spark's timestamps count microseconds in 64 bits.
+LAST_INSTANT_MS = (1 << 63) // 1000 - 1
 
-
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Spread a scan over the cluster when its input has too few splits.
-
-    Decoding is CPU-bound and narrow, so its parallelism is the number of
-    input splits. A table stored as a few large row groups would decode on a
-    few cores; it is then hash-partitioned on ``keys`` to the default
-    parallelism. Hashing on the record id also places copies of a record in
-    the same task, so the later de-duplication needs no further shuffle.
-    Inputs that already have enough splits are left untouched and are
-    de-duplicated after decoding, when rows are narrow.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, *keys)
-    return df
+def representable(ms: Column) -> Column:
+    """Epoch milliseconds that a timestamp can hold, else null."""
+    return F.when(ms.between(-LAST_INSTANT_MS, LAST_INSTANT_MS), ms)
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of a log table (parquet, envelope schema)."""
-    return spread(spark.read.parquet(path), RECORD_ID)
+    return spark.read.parquet(path)
 
 
 def distinct_records(log: DataFrame) -> DataFrame:
@@ -132,7 +120,7 @@ def quarantine(log: DataFrame, deletes_allowed: bool) -> DataFrame:
     reason = (F.when(F.col("_null"), F.lit(None if deletes_allowed else "null_value"))
               .when(~F.col("_obj"), F.lit("malformed")))
     bad = p.select("topic", "partition", "offset", "key",
-                   _keep(reason.isNotNull(), F.col("_text").alias("value"),
+                   _keep(reason.isNotNull(), F.make_valid_utf8("_text").alias("value"),
                          reason.cast("string").alias("reason")))
     return distinct_records(bad.select("topic", "partition", "offset", "key", "_r.*"))
 
@@ -151,12 +139,13 @@ def event_time(order_log: DataFrame, user_log: DataFrame,
 
     Decoded orders with a transaction time use it; decoded users and items
     (not deletes) get the fixed dimension times; every other record (null or
-    malformed payload, order without a time) falls back to the record time.
+    malformed payload, order without a time or with one that no timestamp can
+    hold) falls back to the record time.
     """
     def stamped(log, fixed_ms):
         p = _parsed(log)
         if fixed_ms is None:
-            ms = F.when(F.col("_obj"), json_field(F.col("_v"), "transactionTs", "bigint"))
+            ms = representable(F.when(F.col("_obj"), json_field(F.col("_v"), "transactionTs", "bigint")))
         else:
             ms = F.when(F.col("_obj"), F.lit(fixed_ms))
         et = F.coalesce(F.timestamp_millis(ms), F.col("record_ts"))

@@ -93,29 +93,21 @@ def write_log(records: DataFrame, path: str, mode: str = "error") -> None:
     records.write.mode(mode).partitionBy("partition").parquet(path)
 
 
-def read_written_log(spark, path: str) -> DataFrame:
-    """Read a log table written by :func:`write_log` in envelope column order."""
-    return spark.read.schema(schemas.ENVELOPE).parquet(path).select(*schemas.ENVELOPE.fieldNames())
-
-
 def weighted_starts(rows: DataFrame, group_col: str, order_cols: list[str], weight_col: str,
-                    block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Add ``start``: the sum of ``weight_col`` over the rows before each row in its
-    ``group_col``, ordered by ``order_cols`` (the last one numeric).
+                    buckets: int = 4096) -> DataFrame:
+    """Add ``start``: a position in ``group_col`` with room for ``weight_col`` records.
 
     A row standing for ``weight`` records (a run of windows, say) then numbers
-    its records ``start, start + 1, ...``, gap-free across the group. As in
-    :func:`positions`, only per-block sums meet in one window.
+    its records ``start, start + 1, ...``, gap-free across the group. Rows fall
+    into hash buckets of ``order_cols`` (a key of the rows) that are numbered in
+    parallel; only the buckets' sums meet in one window, a fixed number per group.
     """
-    *outer, inner = order_cols
-    blk = (F.col(inner) - F.pmod(F.col(inner), F.lit(block_rows))).alias("_blk")
-    r = rows.withColumn("_blk", blk)
-    keys = [group_col, *outer, "_blk"]
-    sums = r.groupBy(*keys).agg(F.sum(weight_col).alias("_w"))
-    wg = Window.partitionBy(group_col).orderBy(*outer, "_blk").rowsBetween(
-        Window.unboundedPreceding, -1)
-    bases = sums.select(*keys, F.coalesce(F.sum("_w").over(wg), F.lit(0)).alias("_base"))
-    wb = Window.partitionBy(*keys).orderBy(inner).rowsBetween(Window.unboundedPreceding, -1)
+    r = rows.withColumn("_bucket", F.pmod(F.xxhash64(*order_cols), F.lit(buckets)))
+    keys = [group_col, "_bucket"]
+    before = Window.partitionBy(group_col).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    bases = r.groupBy(*keys).agg(F.sum(weight_col).alias("_w")).select(
+        *keys, F.coalesce(F.sum("_w").over(before), F.lit(0)).alias("_base"))
+    inside = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     numbered = r.join(bases, keys).withColumn(
-        "start", (F.col("_base") + F.coalesce(F.sum(weight_col).over(wb), F.lit(0))).cast("long"))
-    return numbered.drop("_blk", "_base")
+        "start", (F.col("_base") + F.coalesce(F.sum(weight_col).over(inside), F.lit(0))).cast("long"))
+    return numbered.drop("_bucket", "_base")

@@ -1,31 +1,13 @@
 """Starting streaming queries and placing their checkpoints.
 
 Checkpoints and state tables live under the session's shared checkpoint
-folder (``spark.checkpoint.dir``). A local session without that setting (a
-laptop run or a test) gets a fresh temporary folder; a cluster session
-without it is refused, since executors must share the folder.
+folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
 
-import tempfile
-
-from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hopsale.session import checkpoint_root, run_folder
-
-
-def stream_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one streaming run (checkpoint, state and outputs)."""
-    try:
-        checkpoint_root(spark)
-    except RuntimeError:
-        if not spark.sparkContext.master.startswith("local"):
-            raise
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="hopsale-checkpoints-"))
-    return run_folder(spark, name)
-
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None,
           name: str | None = None) -> StreamingQuery:
