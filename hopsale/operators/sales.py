@@ -21,8 +21,20 @@ ITEM_ATTRS = ["category", "price"]
 # Fixed point for exact sums of doubles: fractions are counted in units of
 # 2^-62, finer than any bit of a double of magnitude 2^-10 or more.
 _FRACTION_BITS = 62
-# Larger magnitudes are summed apart, each range of 48 bits in its own scale.
-_RANGE_BITS = 48
+# Larger magnitudes are summed apart, each range of 63 bits in its own scale.
+_RANGE_BITS = 63
+
+
+def _range_sum(y: Column) -> Column:
+    """Sum of values below 2^63 in magnitude, exact and rounded to a double once."""
+    unit = F.lit(2 ** _FRACTION_BITS).cast("decimal(20,0)")
+    whole = y.cast("long")
+    fractions = F.sum(((y - whole) * float(2 ** _FRACTION_BITS)).cast("long").cast("decimal(20,0)"))
+    rest = fractions % unit
+    total = F.sum(whole.cast("decimal(20,0)")) + ((fractions - rest) / unit).cast("decimal(20,0)")
+    # From 10^19 on, a double has no bits left for fractions.
+    fine = (total.try_cast("decimal(19,0)") * unit + rest).cast("string").cast("double") * 2.0 ** -_FRACTION_BITS
+    return F.coalesce(fine, total.cast("string").cast("double"))
 
 
 def exact_double_sum(x: Column) -> Column:
@@ -30,20 +42,17 @@ def exact_double_sum(x: Column) -> Column:
 
     A value is split into its integer part and its fraction in units of 2^-62;
     both convert to integers exactly (smaller values lose less than 2^-62), and
-    their sum in ``decimal(38,0)`` is exact. Values of 2^48 and more are first
-    scaled down by a power of two, one sum per range, and the ranges are added
-    in a fixed order. Partial sums therefore combine map-side in any order. NaN
-    gives NaN, as do infinities of both signs; one infinity gives itself.
+    so do their sums as decimals. Values of 2^63 and more are first scaled down by
+    a power of two, one sum per range, and the ranges are added in a fixed order.
+    Partial sums therefore combine map-side in any order. NaN gives NaN, as do
+    infinities of both signs; one infinity gives itself.
     """
-    infinity, units = float("inf"), F.lit(2 ** _FRACTION_BITS).cast("decimal(20,0)")
-    size, total = F.abs(x), F.when(F.count(x) > 0, F.lit(0.0))
-    for low in range(1008 - 1008 % _RANGE_BITS, -1, -_RANGE_BITS):
+    infinity, size = float("inf"), F.abs(x)
+    total = F.when(F.count(x) > 0, F.lit(0.0))
+    for low in range(1024 - 1024 % _RANGE_BITS, -1, -_RANGE_BITS):
         high = 2.0 ** (low + _RANGE_BITS) if low + _RANGE_BITS < 1024 else infinity
         y = F.when((size < high) & (size >= (2.0 ** low if low else 0.0)), x * 2.0 ** -low)
-        whole = y.cast("long")
-        fraction = ((y - whole) * float(2 ** _FRACTION_BITS)).cast("long")
-        part = F.sum(whole.cast("decimal(20,0)") * units + fraction.cast("decimal(20,0)"))
-        total = total + F.coalesce(part.cast("string").cast("double") * 2.0 ** -_FRACTION_BITS * 2.0 ** low, F.lit(0.0))
+        total = total + F.coalesce(_range_sum(y) * 2.0 ** low, F.lit(0.0))
     special = F.sum(F.when(F.isnan(x) | (size == infinity), x))
     return F.coalesce(special, total)
 
