@@ -47,11 +47,12 @@ def log_paths(data_dir: str, names=("order", "user", "item")) -> dict[str, str]:
 
 def run_sales(spark: SparkSession, data_dir: str, outputs, name: str,
               logs_read=("order", "user", "item"), root: str | None = None,
-              **options) -> SalesTopology:
+              max_files_per_trigger: int | None = None, **options) -> SalesTopology:
     """Run the sales topology over the logs of ``data_dir`` until caught up."""
     root = root or run_folder(spark, name)
     topo = SalesTopology(spark, f"{root}/state", outputs, **options)
-    q = start_sales_stream(topo, log_paths(data_dir, logs_read), f"{root}/checkpoint")
+    q = start_sales_stream(topo, log_paths(data_dir, logs_read), f"{root}/checkpoint",
+                           max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(f"{name} failed: {q.exception()}")
@@ -59,11 +60,12 @@ def run_sales(spark: SparkSession, data_dir: str, outputs, name: str,
 
 
 def start_sales(spark: SparkSession, data_dir: str, root: str, outputs=("leaderboard",),
-                trigger: dict | None = None, **options):
+                trigger: dict | None = None, max_files_per_trigger: int | None = None, **options):
     """Start the sales topology continuously (default: every five seconds)."""
     topo = SalesTopology(spark, f"{root}/state", outputs, **options)
     q = start_sales_stream(topo, log_paths(data_dir), f"{root}/checkpoint",
-                           trigger or {"processingTime": "5 seconds"})
+                           trigger or {"processingTime": "5 seconds"},
+                           max_files_per_trigger=max_files_per_trigger)
     return topo, q
 
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from hopsale import schemas
+from hopsale.functions.render import java_double_text
 from hopsale.operators import sales
 from hopsale.plans import file_jobs, log_jobs, stream_jobs
 from hopsale.sources import feeds, logs
@@ -29,7 +32,7 @@ def order(item="pen", ts=NOON_MS, quantity=1):
 
 def write_logs(spark, folder, orders, users=(), items=()):
     for name, rows in (("order", orders), ("user", users), ("item", items)):
-        log(spark, name + "s", rows).write.parquet(f"{folder}/{name}_log.parquet")
+        log(spark, name + "s", rows).repartition(3 if name == "order" else 1).write.parquet(f"{folder}/{name}_log.parquet")
     return str(folder)
 
 
@@ -70,6 +73,24 @@ def test_sums_of_extreme_totals(spark):
     assert {k: repr(v) for k, v in got.items()} == {k: repr(v) for k, (_, v) in cases.items()}
 
 
+def test_doubles_print_with_the_fewest_digits(spark):
+    rng = random.Random(7)
+    values = [2e23, 2e-3, 1.0, 0.001, 1e7, 9999999.999999998, 0.1 + 0.2, -2e23, 5e-324, 1.7976931348623157e308, 100.0]
+    values += [rng.choice([-1, 1]) * rng.random() * 10 ** rng.uniform(-12, 25) for _ in range(3000)]
+    values += [rng.randrange(10 ** rng.randrange(1, 17)) * 10.0 ** rng.randrange(-10, 25) for _ in range(3000)]
+    rows = spark.createDataFrame([(v,) for v in values], "x double").select("x", java_double_text(F.col("x")).alias("t")).collect()
+    for x, t in rows:
+        assert float(t) == x and ("E" in t) == (x != 0 and not 1e-3 <= abs(x) < 1e7)
+        assert len(Decimal(t).normalize().as_tuple().digits) <= max(2, len(Decimal(repr(x)).normalize().as_tuple().digits)), (x, t)
+
+
+def test_a_replay_in_small_batches_gives_the_same_windows(spark, tmp_path):
+    users, items = [("ann", {"userName": "ann", "age": 20})], [("pen", {"itemName": "pen", "category": "office", "price": 2.0})]
+    folder = write_logs(spark, tmp_path, [("ann", order(ts=NOON_MS + i * 7000)) for i in range(9)], users, items)
+    topology = stream_jobs.run_sales(spark, folder, ("sales",), "small-batches", max_files_per_trigger=1)
+    assert sorted(topology.current("sales").collect()) == sorted(log_jobs.windowed_sales(spark, folder).collect())
+
+
 def test_long_lines_split_in_linear_time(spark):
     lines = {"a , b,\tc ,4,,": ["a", "b", "c", "4"], " a,b,c, d ": [" a", "b", "c", "d "], ", ,a,b,c": None, ",,,": None,
              "a,b," + " " * 1_000_000 + ",4": ["a", "b", "", "4"], " " * 1_000_000 + "x": None, "a" + "," * 1_000_000: None}
