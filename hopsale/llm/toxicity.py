@@ -24,7 +24,7 @@ from hopsale.llm.sampling import labelled_sample
 
 WORD = re.compile(r"\w+")
 HASH_BITS = 20
-MOST_HASHES = 1_000_000
+MOST_HASHES = 300_000
 NEXT, SKIP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 SPREAD = np.uint64(0xFF51AFD7ED558CCD)
 
