@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 GROUP_BYTES = 1 << 23
 BATCH_BYTES = 1 << 16
 LONGEST_KEPT_PIECE = 64
-KEPT_PIECES = 900_000
+KEPT_PIECES = 500_000
 
 # Bytes by what they say about a cut: ASCII white space can start a piece if a byte that
 # surely belongs to no white space follows. C2, E1, E2 and E3 begin the other white space.

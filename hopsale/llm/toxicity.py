@@ -24,7 +24,8 @@ from hopsale.llm.sampling import labelled_sample
 
 WORD = re.compile(r"\w+")
 HASH_BITS = 20
-MOST_HASHES = 300_000
+MOST_HASHES = 100_000
+ROWS_AT_ONCE = 1000
 NEXT, SKIP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 SPREAD = np.uint64(0xFF51AFD7ED558CCD)
 
@@ -91,8 +92,12 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
     """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = ftrl([(features(x), y) for batch in batches
-                      for x, y in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())])
+        examples = []
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, len(b), ROWS_AT_ONCE)):
+            own = [features(x) for x in batch.column(0).to_pylist()]
+            ends = np.cumsum([len(x) for x in own])  # one array for all leaves no gaps between small ones in memory
+            examples += zip(np.split(np.concatenate(own), ends[:-1]), batch.column(1).to_pylist())
+        model = ftrl(examples)
         yield pa.record_batch([pa.array(np.r_[model.features, -1].astype(np.int32)),
                                pa.array(np.r_[model.weights, model.intercept])], names=["feature", "weight"])
 
