@@ -67,7 +67,9 @@ class PieceEncoder:
     of short pieces are remembered. Texts that hold one of ``special`` are not cut.
     """
 
-    def __init__(self, learn: Callable[[list[str]], list], special: list[str] = (), counts: bool = False):
+    def __init__(self, learn: Callable[[list[str]], list], special: list[str] = (), counts: bool = False,
+                 most_kept: int | None = None):
+        self.most_kept = most_kept or KEPT_PIECES
         self.learn, self.special, self.counts = learn, special, counts
         self.known: dict[str, object] = {}
 
@@ -101,13 +103,14 @@ class PieceEncoder:
             values[at] = value
             if len(pieces[at]) <= LONGEST_KEPT_PIECE:
                 self.known[pieces[at]] = value
-        if len(self.known) > KEPT_PIECES:  # common pieces turn up early in a corpus, so the late half goes
-            for piece in list(self.known)[KEPT_PIECES // 2:]:
+        if len(self.known) > self.most_kept:  # common pieces turn up early in a corpus, so the late half goes
+            for piece in list(self.known)[self.most_kept // 2:]:
                 del self.known[piece]
         return values
 
 
-def library_encoder(tokenizer_file: str, keep: Callable, counts: bool = False) -> PieceEncoder:
+def library_encoder(tokenizer_file: str, keep: Callable, counts: bool = False,
+                    most_kept: int | None = None) -> PieceEncoder:
     """An encoder for a ``tokenizers`` JSON file; ``keep`` makes a piece's value from its encoding.
 
     Special tokens' strings inside texts are treated as the library does by default.
@@ -124,13 +127,13 @@ def library_encoder(tokenizer_file: str, keep: Callable, counts: bool = False) -
     def learn(pieces: list[str]) -> list:
         return [keep(e) for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
-    return PieceEncoder(learn, special, counts)
+    return PieceEncoder(learn, special, counts, most_kept)
 
 
 @lru_cache(maxsize=2)
-def id_encoder(tokenizer_file: str) -> PieceEncoder:
+def id_encoder(tokenizer_file: str, most_kept: int | None = None) -> PieceEncoder:
     """Texts to ids as little-endian unsigned 32-bit integers; kept for the worker's next tasks."""
-    return library_encoder(tokenizer_file, lambda e: np.array(e.ids, "<u4").tobytes())
+    return library_encoder(tokenizer_file, lambda e: np.array(e.ids, "<u4").tobytes(), most_kept=most_kept)
 
 
 @lru_cache(maxsize=2)

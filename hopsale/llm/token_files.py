@@ -30,6 +30,7 @@ from hopsale.llm.pieces import id_encoder
 
 SEQUENCES_PER_BATCH = 256
 ROWS_AT_ONCE = 5000
+KEPT_PIECES = 900_000
 MANIFEST = "part int, file string, n_documents bigint, n_tokens bigint"
 
 
@@ -99,7 +100,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = id_encoder(tokenizer_file), end_id.to_bytes(4, "little")
+        encoder, end = id_encoder(tokenizer_file, KEPT_PIECES), end_id.to_bytes(4, "little")
         part, writer = TaskContext.get().partitionId(), None
         files, root = fs.FileSystem.from_uri(folder)
         name = f"part-{part:05d}-{uuid.uuid4().hex}.arrow"
