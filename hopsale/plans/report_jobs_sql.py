@@ -55,3 +55,14 @@ SELECT f.item_name, f.item_address, f.category, f.price, CASE WHEN c.item_name I
 FROM ({FILE_ITEMS_LATEST}) f LEFT JOIN ({ITEMS_LATEST}) c ON f.item_name = c.item_name
 WHERE c.item_name IS NULL OR f.item_address IS DISTINCT FROM c.item_address OR f.category IS DISTINCT FROM c.category
    OR f.price IS DISTINCT FROM c.price"""
+
+ITEMS_BOUGHT_TOGETHER = f"""
+WITH bought AS MATERIALIZED (
+  SELECT key, item_name FROM ({DECODED_ORDERS})
+  WHERE key IS NOT NULL AND item_name IN (SELECT item_name FROM ({ITEMS_LATEST}))
+  GROUP BY key, item_name HAVING sum(quantity) > 0),
+pairs AS (SELECT a.item_name, b.item_name AS other_item, count(*) AS buyers
+          FROM bought a JOIN bought b ON a.key = b.key AND a.item_name <> b.item_name GROUP BY 1, 2)
+SELECT item_name, other_item, buyers,
+       CAST(row_number() OVER (PARTITION BY item_name ORDER BY buyers DESC, other_item) AS INTEGER) AS rank
+FROM pairs QUALIFY rank <= 10"""
