@@ -11,6 +11,9 @@ overwrites what an earlier attempt of that batch left:
   and is read at the newest committed version older than a given batch, so a
   retried batch always starts from the state its first attempt saw.
 
+Both tables can drop what no later batch needs, but only folders that they wrote
+themselves since they were opened.
+
 A folder counts once the writer's ``_SUCCESS`` marker is present. Listing
 folders is a metadata call on the driver; no data passes through it.
 """
@@ -42,6 +45,12 @@ def committed_ids(spark: SparkSession, root: str, prefix: str) -> list[int]:
     return sorted(ids)
 
 
+def _remove(spark: SparkSession, folders: list[str]) -> None:
+    for folder in folders:
+        fs, path, _ = _fs(spark, folder)
+        fs.delete(path, True)
+
+
 class BatchTable:
     """An append-only table written one folder per micro-batch."""
 
@@ -51,6 +60,7 @@ class BatchTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by or []
+        self.written: set[int] = set()
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write the rows of one batch, replacing an earlier attempt's rows."""
@@ -58,6 +68,13 @@ class BatchTable:
         if self.partition_by:
             w = w.partitionBy(*self.partition_by)
         w.parquet(f"{self.root}/batch={batch_id}")
+        self.written.add(batch_id)
+
+    def drop(self, ids: list[int]) -> None:
+        """Delete the rows of the given batches, as far as this object wrote them."""
+        own = self.written.intersection(ids)
+        _remove(self.spark, [f"{self.root}/batch={i}" for i in own])
+        self.written -= own
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows one batch wrote (its partition columns included)."""
@@ -90,6 +107,7 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.written: set[int] = set()
 
     def latest_id(self, before: int | None = None) -> int | None:
         ids = committed_ids(self.spark, self.root, "v")
@@ -108,8 +126,13 @@ class VersionedTable:
         """Store ``df`` as the version of ``batch_id`` and return it read back.
 
         Reading the written version back cuts the lineage: later batches
-        start from files, not from a plan that grows with every batch.
+        start from files, not from a plan that grows with every batch. The
+        version before stays for a retry of this batch; older ones are deleted.
         """
         path = f"{self.root}/v={batch_id}"
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)
+        self.written.add(batch_id)
+        old = {i for i in self.written if i < (self.latest_id(before=batch_id) or 0)}
+        _remove(self.spark, [f"{self.root}/v={i}" for i in old])
+        self.written -= old
         return self.spark.read.schema(self.schema).parquet(path)

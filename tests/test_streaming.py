@@ -9,6 +9,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
+import time
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
@@ -260,3 +262,87 @@ def test_decode_stream_quarantines_like_batch(spark, odd, scratch_dir):
     batch_log = logs.read_log(spark, f"{odd}/order_log.parquet")
     _same(quarantine.read().drop("batch"), logs.quarantine(batch_log, deletes_allowed=False))
     _same(orders.read().drop("batch"), logs.decode_orders(batch_log))
+
+
+def _ranked_by_hand(batches, size, slide, lateness, top_n):
+    """Leaderboard after all batches: each window as of the last batch that added an order to it."""
+    users, items, board, newest = {}, {}, {}, None
+    counted = defaultdict(lambda: defaultdict(int))
+    for user_rows, item_rows, order_rows in batches:
+        users.update({key: payload["age"] for key, payload, *_ in user_rows})
+        items.update({key: payload for key, payload, *_ in item_rows})
+        touched = set()
+        for key, p, _, _, t in order_rows:
+            for start in range(t - t % slide - size + slide, t + 1, slide):
+                late = newest is not None and start + size < newest - lateness
+                if 18 <= users.get(key, 0) <= 35 and not late:
+                    counted[start][p["itemName"]] += p["quantity"]
+                    touched.add(start)
+        for start in touched:
+            by_category = defaultdict(list)
+            for item, quantity in counted[start].items():
+                if quantity > 0 and item in items:
+                    by_category[items[item]["category"]].append((-quantity * items[item]["price"], item, quantity))
+            board[start] = {(start, category, item, quantity, -total, rank) for category, rows in by_category.items()
+                            for rank, (total, item, quantity) in enumerate(sorted(rows), 1) if rank <= top_n}
+        newest = max([t for *_, t in order_rows] + ([] if newest is None else [newest]))
+    return set().union(*board.values())
+
+
+def test_only_orders_revise_windows(spark, scratch_dir):
+    """Made-up buyers and items that change between batches; closed state goes, results stay."""
+    rnd, size, slide, lateness, minute = random.Random(5), 60_000, 5_000, 120_000, 60_000
+    batches = []
+    for n, (low, high) in enumerate([(0, 4), (2, 8), (7, 8), (5, 20)]):
+        def rows(names, payload, n=n):
+            return [(x, payload(x), 0, 100 * n + at, T0) for at, x in enumerate(names)]
+
+        users = rows([f"u{i}" for i in range(6)], lambda x: {"userName": x, "age": rnd.choice([17, 20, 35, 36])})
+        items = rows([f"i{i}" for i in range(5)], lambda x: {
+            "itemName": x, "category": rnd.choice("cd"), "price": float(rnd.randint(1, 9))})
+        orders = []
+        for at in range(40):
+            u, i, t = f"u{rnd.randrange(7)}", f"i{rnd.randrange(6)}", T0 + rnd.randint(low * minute, high * minute)
+            orders.append((u, {"userName": u, "itemName": i, "transactionTs": t, "quantity": rnd.choice([0, 1, 2, -1, 4])},
+                           0, 100 * n + at, t))
+        batches.append((users, items, orders))
+    handed = {}
+
+    def sink(output, rows, batch_id):
+        handed[batch_id] = {(r.window_start, r.item_name, r.total) for r in rows.collect()}
+
+    topo = SalesTopology(spark, f"{scratch_dir}/orders-revise", ("leaderboard",), size, slide, lateness,
+                         chunk_ms=minute, top_n=2, orders_revise=True, sink=sink)
+    logs_of = [_tag(_frame(spark, u, "users"), "user").unionByName(_tag(_frame(spark, i, "items"), "item"))
+               .unionByName(_tag(_frame(spark, o, "orders"), "order")) for u, i, o in batches]
+    for at in (0, 1, 1, 2, 3):  # the second batch is retried
+        topo.process(logs_of[at], at)
+    got = {(r.window_start, r.category, r.item_name, r.quantity, r.total, r.rank) for r in topo.current("leaderboard").collect()}
+    assert got == _ranked_by_hand(batches, size, slide, lateness, 2)
+    assert handed.keys() == {0, 1, 2, 3}
+    assert handed[3] <= {(start, item, total) for start, _, item, _, total, _ in got}
+    topo.process(_tag(_frame(spark, [], "orders"), "order"), 4)
+    stored = {r.batch for r in topo.facts.read().select("batch").distinct().collect()}
+    assert stored == {3}  # what the earlier batches stored is older than any open window
+    assert topo.current("leaderboard").count() == len(got)
+
+
+def test_report_comes_on_every_tick_without_new_records(spark, scratch_dir):
+    """Made-up purchases of the last minutes; after them, nothing arrives."""
+    now, folder = int(time.time() * 1000), f"{scratch_dir}/idle-logs"
+    rows = {"user": [("u", {"userName": "u", "age": 20}, 0, 0, now)],
+            "item": [("i", {"itemName": "i", "category": "c", "price": 2.0}, 0, 0, now)],
+            "order": [("u", {"userName": "u", "itemName": "i", "transactionTs": now - 60_000, "quantity": 3}, 0, 0, now)]}
+    for name, own in rows.items():
+        _frame(spark, own, f"{name}s").write.parquet(f"{folder}/{name}_log.parquet")
+    topo, query = stream_jobs.start_sales(spark, folder, f"{scratch_dir}/idle", (), report="processing")
+    try:
+        until = time.time() + 60
+        while time.time() < until and topo.report_table.read().select("window_end").distinct().count() < 3:
+            time.sleep(1)
+        assert query.exception() is None
+    finally:
+        query.stop()
+    reports = topo.report_table.read().collect()
+    assert len({r.window_end for r in reports}) >= 3
+    assert {(r.item_name, r.total, r.rank) for r in reports} == {("i", 6.0, 1)}
