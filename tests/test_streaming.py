@@ -264,24 +264,24 @@ def test_decode_stream_quarantines_like_batch(spark, odd, scratch_dir):
     _same(orders.read().drop("batch"), logs.decode_orders(batch_log))
 
 
-def _ranked_by_hand(batches, size, slide, lateness, top_n):
+def ranked_by_hand(batches, size, slide, lateness, top_n):
     """Leaderboard after all batches: each window as of the last batch that added an order to it."""
     users, items, board, newest = {}, {}, {}, None
     counted = defaultdict(lambda: defaultdict(int))
     for user_rows, item_rows, order_rows in batches:
-        users.update({key: payload["age"] for key, payload, *_ in user_rows})
+        users.update({key: payload["age"] if payload else None for key, payload, *_ in user_rows})
         items.update({key: payload for key, payload, *_ in item_rows})
         touched = set()
         for key, p, _, _, t in order_rows:
             for start in range(t - t % slide - size + slide, t + 1, slide):
                 late = newest is not None and start + size < newest - lateness
-                if 18 <= users.get(key, 0) <= 35 and not late:
+                if 18 <= (users.get(key) or 0) <= 35 and not late:
                     counted[start][p["itemName"]] += p["quantity"]
                     touched.add(start)
         for start in touched:
             by_category = defaultdict(list)
             for item, quantity in counted[start].items():
-                if quantity > 0 and item in items:
+                if quantity > 0 and items.get(item) and items[item]["price"] is not None:
                     by_category[items[item]["category"]].append((-quantity * items[item]["price"], item, quantity))
             board[start] = {(start, category, item, quantity, -total, rank) for category, rows in by_category.items()
                             for rank, (total, item, quantity) in enumerate(sorted(rows), 1) if rank <= top_n}
@@ -318,7 +318,7 @@ def test_only_orders_revise_windows(spark, scratch_dir):
     for at in (0, 1, 1, 2, 3):  # the second batch is retried
         topo.process(logs_of[at], at)
     got = {(r.window_start, r.category, r.item_name, r.quantity, r.total, r.rank) for r in topo.current("leaderboard").collect()}
-    assert got == _ranked_by_hand(batches, size, slide, lateness, 2)
+    assert got == ranked_by_hand(batches, size, slide, lateness, 2)
     assert handed.keys() == {0, 1, 2, 3}
     assert handed[3] <= {(start, item, total) for start, _, item, _, total, _ in got}
     topo.process(_tag(_frame(spark, [], "orders"), "order"), 4)
