@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopsale.llm import byte_bpe, neighbours, packing, quality, sharding, simhash, token_counts, token_files, toxicity
+from hopsale.llm import (byte_bpe, divergence, neighbours, packing, prefix_bpe, quality, sharding, simhash, token_counts,
+                         token_files, toxicity)
 from hopsale.session import run_folder, table_path
 
 SHARD_BYTES = 64 << 20
@@ -100,3 +101,18 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
         token_counts.token_count(F.col("text"), tokenizer("word_bpe_49k.json", tokenizer_dir)).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set each of them apart."""
+    return divergence.source_divergence(table(spark, data_dir, "documents"))
+
+
+def piece_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with a SentencePiece model and decode it again; digests of both."""
+    model = tokenizer("piece_bpe_32k.model", tokenizer_dir)
+    coded = table(spark, data_dir, "documents").select("doc_id", prefix_bpe.round_trip(F.col("text"), model).alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
