@@ -78,6 +78,19 @@ def recount(documents: DataFrame, held: list[tuple[bytes, int]]) -> DataFrame:
     return documents.mapInArrow(count, COUNTS).groupBy("lang", "source", "term", "ordinal").agg(F.sum("n").alias("n"))
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """Add ``ordinal``, from 0 without gaps, in the order of ``place``: a partition above 33 bits of position.
+
+    What is collected and sent to all is one row for each partition.
+    """
+    part = F.shiftright("place", 33)
+    sizes = rows.groupBy(part.alias("part")).agg(F.count("*").alias("n")).orderBy("part").collect()
+    starts = np.cumsum([0] + [row.n for row in sizes]).tolist()
+    starts = rows.sparkSession.createDataFrame([(row.part, start) for row, start in zip(sizes, starts)], "part bigint, start bigint")
+    return (rows.join(F.broadcast(starts), part == F.col("part"))
+            .withColumn("ordinal", F.col("start") + F.col("place").bitwiseAND((1 << 33) - 1)).drop("place", "part", "start"))
+
+
 def shares(counts: np.ndarray, total: np.ndarray) -> np.ndarray:
     """``1 + floor(SCALE * (count + 1) / total)``, three digits at a time so that nothing overflows."""
     rest, share = np.broadcast_to(counts + 1, np.broadcast_shapes(counts.shape, total.shape)), 0
@@ -149,8 +162,8 @@ def source_divergence(documents: DataFrame, least_docs: int = 3, top: int = 200,
     (texts.select("lang", "text").mapInArrow(count_document_terms, "lang string, term string, docs bigint")
      .groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs)
      .repartitionByRange("lang", "term").sortWithinPartitions("lang", "term")
-     .withColumn("ordinal", F.monotonically_increasing_id()).write.parquet(f"{folder}/terms"))
-    kept = spark.read.parquet(f"{folder}/terms")
+     .withColumn("place", F.monotonically_increasing_id()).write.parquet(f"{folder}/terms"))
+    kept = numbered(spark.read.parquet(f"{folder}/terms"))
 
     # The most common terms whose bytes surely fit, by powers of two of their documents.
     power = F.floor(F.log2("docs")).cast("int")
