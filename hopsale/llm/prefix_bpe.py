@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from hopsale.llm.pieces import PieceEncoder
 
 BLANK = "▁"  # how models write a blank
-KEPT_PAIRS = 1 << 18
+KEPT_PAIRS, KEPT_PIECES = 1 << 17, 300_000  # remembered in each Python worker
 
 codecs.register_error("replace-bytes", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -38,7 +38,7 @@ class PrefixBpe(PieceEncoder):
     """
 
     def __init__(self, model_file: str):
-        super().__init__(self.encoded)
+        super().__init__(self.encoded, most_kept=KEPT_PIECES)
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         if model.normalize(" Ａ  b ") != f"{BLANK * 2}Ａ{BLANK * 2}b{BLANK}":
             raise ValueError(f"{model_file}: only models that keep texts as they are can be used")
