@@ -45,20 +45,37 @@ def versions(changes: DataFrame, name_col: str, attrs: list[str]) -> DataFrame:
 
 
 def validity_intervals(changes: DataFrame) -> DataFrame:
-    """Point-in-time intervals in time order, for as-of lookups.
+    """Records as the beginnings of intervals, for point-in-time lookups.
 
-    Records of a key (versions and deletes) ordered by (record time, offset);
-    each is in force from its record time, in ms, until the next record's
-    time. Equal record times give the later offset the empty interval's
-    successor, so it wins at that instant. Output adds ``from_ms``, ``to_ms``
-    (null for the last record) and ``is_last``.
+    Adds ``from_ms``, the record time. A record (version or delete) is in force from
+    then until the key's next one by (record time, offset); of equal times, the highest
+    offset counts.
     """
-    ts = F.unix_millis(F.col("record_ts"))
-    w = Window.partitionBy("key").orderBy(ts, F.col("offset"))
-    return (changes.where(F.col("key").isNotNull())
-            .withColumn("from_ms", ts)
-            .withColumn("to_ms", F.lead(ts).over(w))
-            .withColumn("is_last", F.col("to_ms").isNull()))
+    return changes.where(F.col("key").isNotNull()).withColumn("from_ms", F.unix_millis("record_ts"))
+
+
+def _with_versions(rows: DataFrame, key: Column, bucket: Column, begun: DataFrame, bucket_ms: int) -> DataFrame:
+    """Add ``_v``: the versions that a row may see, in order.
+
+    ``begun`` has ``key``, ``_from`` on the rows' time axis and the record ``_r``, which
+    sorts by time. The versions that begin in the row's bucket follow the one in force
+    before it. Every version is shuffled once, however long it lasts; a row meets the
+    versions of its own bucket and one for each earlier bucket in which its key changed.
+    """
+    own = (begun.groupBy(F.col("key").alias("_k"), (F.col("_from") - F.pmod("_from", F.lit(bucket_ms))).alias("_b"))
+           .agg(F.array_sort(F.collect_list("_r")).alias("_own")))
+    lasts = own.groupBy(F.col("_k").alias("_lk")).agg(
+        F.array_sort(F.collect_list(F.struct("_b", F.element_at("_own", -1).alias("r")))).alias("_lasts"))
+    rows = rows.withColumn("_rb", bucket)
+    rows = rows.join(own, (key == F.col("_k")) & (F.col("_rb") == F.col("_b")), "left").join(lasts, key == F.col("_lk"), "left")
+    before = F.transform(F.slice(F.filter("_lasts", lambda x: x["_b"] < F.col("_rb")), -1, 1), lambda x: x["r"])
+    none = F.array().cast(own.schema["_own"].dataType)
+    return rows.withColumn("_v", F.concat(F.coalesce(before, none), F.coalesce("_own", none))).drop(
+        "_k", "_b", "_own", "_lk", "_lasts", "_rb")
+
+
+def _record(start: Column, attrs: list[str]) -> Column:
+    return F.struct(start.alias("start"), "from_ms", "offset", "is_delete", *attrs)
 
 
 def asof_join(facts: DataFrame, fact_key: Column, fact_ms: Column,
@@ -66,46 +83,18 @@ def asof_join(facts: DataFrame, fact_key: Column, fact_ms: Column,
               bucket_ms: int = 86_400_000) -> DataFrame:
     """Attach to every fact the attributes of the record in force at ``fact_ms``.
 
-    A record is in force on ``[from_ms, to_ms)``. A delete in force, or no
-    record yet, gives nulls. This is a left join: facts are never dropped or
-    repeated. Two equi-joins keep the work bounded even for a hot key:
-
-    * the key's open-ended last record joins on the key alone (one row per
-      key, so a many-to-one join that adaptive execution can split when one
-      key is hot);
-    * closed intervals are cut into ``bucket_ms`` time buckets and join on
-      (key, bucket), so a fact only meets the few records of its key that
-      overlap its bucket, never the key's whole history.
+    ``intervals`` come from :func:`validity_intervals`. A delete in force, or no record
+    yet, gives nulls. This is a left join: facts are never dropped or repeated. It takes
+    two equi-joins, on key and time bucket and on the key, which adaptive execution
+    splits where a key is hot, and works on streams of facts too.
     """
-    rec_cols = ["is_delete"] + attrs
-    rec = F.struct(*[F.col(c) for c in rec_cols])
-    f = facts.withColumn("_k", fact_key).withColumn("_t", fact_ms)
-
-    last = intervals.where(F.col("is_last")).select(
-        F.col("key").alias("_lk"), F.col("from_ms").alias("_lfrom"), rec.alias("_lrec"))
-    f = f.join(last, f["_k"] == last["_lk"], "left").drop("_lk")
-
-    closed = (intervals.where(~F.col("is_last") & (F.col("to_ms") > F.col("from_ms")))
-              .select(F.col("key").alias("_ck"), "from_ms", "to_ms", rec.alias("_crec"),
-                      F.explode(F.sequence(
-                          F.col("from_ms") - F.pmod(F.col("from_ms"), F.lit(bucket_ms)),
-                          (F.col("to_ms") - 1) - F.pmod(F.col("to_ms") - 1, F.lit(bucket_ms)),
-                          F.lit(bucket_ms).cast("long"))).alias("_cb")))
-    f = f.withColumn("_fb", F.col("_t") - F.pmod(F.col("_t"), F.lit(bucket_ms)))
-    cond = ((f["_k"] == closed["_ck"]) & (f["_fb"] == closed["_cb"])
-            & (closed["from_ms"] <= f["_t"]) & (f["_t"] < closed["to_ms"]))
-    f = f.join(closed, cond, "left")
-
-    chosen = F.when(F.col("_lfrom") <= F.col("_t"), F.col("_lrec")).otherwise(F.col("_crec"))
-    out = f.withColumn("_rec", chosen)
+    begun = intervals.select("key", F.col("from_ms").alias("_from"), _record(F.col("from_ms"), attrs).alias("_r"))
+    rows = facts.withColumn("_key", fact_key).withColumn("_t", fact_ms)
+    rows = _with_versions(rows, F.col("_key"), F.col("_t") - F.pmod("_t", F.lit(bucket_ms)), begun, bucket_ms)
+    rows = rows.withColumn("_r", F.try_element_at(F.filter("_v", lambda v: v["start"] <= F.col("_t")), F.lit(-1)))
     for a in attrs:
-        out = out.withColumn(prefix + a, F.when(~F.col("_rec.is_delete"), F.col("_rec." + a)))
-    return out.drop("_k", "_t", "_lfrom", "_lrec", "_ck", "from_ms", "to_ms",
-                    "_crec", "_cb", "_fb", "_rec")
-
-
-def _ceil_to(x: Column, step: int) -> Column:
-    return x + F.pmod(-x, F.lit(step))
+        rows = rows.withColumn(prefix + a, F.when(~F.col("_r.is_delete"), F.col("_r." + a)))
+    return rows.drop("_key", "_t", "_v", "_r")
 
 
 def asof_split_runs(runs: DataFrame, key: str, intervals: DataFrame, attrs: list[str],
@@ -121,58 +110,25 @@ def asof_split_runs(runs: DataFrame, key: str, intervals: DataFrame, attrs: list
     rows of a run cover its window starts exactly once. Starts before the key's
     first record, a delete in force, or a key without records give nulls.
 
-    The lookup works on runs, never on single windows, and with the same two
-    bounded equi-joins as :func:`asof_join`: the key's open-ended last record
-    and first time join on the key alone (one row per key), closed intervals
-    join on (key, ``bucket_ms`` bucket of window starts). ``bucket_ms`` must be
-    a multiple of the runs' chunk length.
+    The lookup works on runs, never on single windows, with the two joins of
+    :func:`asof_join`. ``bucket_ms`` must be a multiple of the runs' chunk length.
     """
-    rec = F.struct(*[F.col(c) for c in ["is_delete"] + attrs])
-    null_rec = F.lit(None).cast(intervals.select(rec.alias("r")).schema["r"].dataType)
-
-    def first_start(c: str) -> Column:
-        """First window start whose lookup instant is at or after ``c``."""
-        return _ceil_to(F.col(c) - lead_ms, slide_ms)
-
-    per_key = (intervals.groupBy(F.col("key").alias("_pk"))
-               .agg(F.min("from_ms").alias("_first"),
-                    F.max_by(F.struct(F.col("from_ms").alias("from_ms"), rec.alias("rec")),
-                             F.struct("from_ms", "offset")).alias("_last")))
-    r1 = runs.join(per_key, runs[key] == per_key["_pk"], "left")
-    known = F.col("_pk").isNotNull()
-    prefix_end = F.when(known, F.least(F.col("seg_end"), first_start("_first"))) \
-        .otherwise(F.col("seg_end"))
-    last_lo = F.when(known, F.greatest(F.col("seg_start"), first_start("_last.from_ms")))
-    pieces = F.array(
-        F.struct(F.col("seg_start").alias("_lo"), prefix_end.alias("_hi"),
-                 null_rec.alias("_rec")),
-        F.struct(last_lo.alias("_lo"), F.col("seg_end").alias("_hi"),
-                 F.col("_last.rec").alias("_rec")),
-    )
-    base_cols = [c for c in runs.columns if c not in ("seg_start", "seg_end")]
-    head = (r1.select(*base_cols, F.inline(pieces))
-            .where(F.col("_lo") < F.col("_hi")))
-
-    lo_c, hi_c = first_start("from_ms"), first_start("to_ms")
-    closed = (intervals.where(~F.col("is_last"))
-              .select(F.col("key").alias("_ck"), lo_c.alias("_clo"), hi_c.alias("_chi"),
-                      rec.alias("_crec"))
-              .where(F.col("_clo") < F.col("_chi")))
-    closed = closed.withColumn("_cb", F.explode(F.sequence(
-        F.col("_clo") - F.pmod(F.col("_clo"), F.lit(bucket_ms)),
-        (F.col("_chi") - 1) - F.pmod(F.col("_chi") - 1, F.lit(bucket_ms)),
-        F.lit(bucket_ms).cast("long"))))
-    rb = runs.withColumn("_rb", F.col("chunk") - F.pmod(F.col("chunk"), F.lit(bucket_ms)))
-    cond = ((rb[key] == closed["_ck"]) & (rb["_rb"] == closed["_cb"])
-            & (closed["_clo"] < rb["seg_end"]) & (rb["seg_start"] < closed["_chi"]))
-    mid = (rb.join(closed, cond, "inner")
-           .select(*base_cols,
-                   F.greatest(F.col("seg_start"), F.col("_clo")).alias("_lo"),
-                   F.least(F.col("seg_end"), F.col("_chi")).alias("_hi"),
-                   F.col("_crec").alias("_rec")))
-
-    out = head.unionByName(mid)
-    cols = [F.col(c) for c in base_cols] + [F.col("_lo").alias("seg_start"),
-                                            F.col("_hi").alias("seg_end")]
-    cols += [F.when(~F.col("_rec.is_delete"), F.col("_rec." + a)).alias(a) for a in attrs]
-    return out.select(*cols)
+    # The first window start whose lookup instant is at or after the record's time.
+    start = F.col("from_ms") - lead_ms
+    start = start + F.pmod(-start, F.lit(slide_ms))
+    begun = intervals.select("key", start.alias("_from"), _record(start, attrs).alias("_r"))
+    rows = _with_versions(runs, F.col(key), F.col("chunk") - F.pmod("chunk", F.lit(bucket_ms)), begun, bucket_ms)
+
+    def piece(lo: Column, hi: Column, version: Column | None) -> Column:
+        given = [F.when(~version["is_delete"], version[a]) if version is not None else
+                 F.lit(None).cast(intervals.schema[a].dataType) for a in attrs]
+        return F.struct(F.greatest(lo, "seg_start").alias("seg_start"), F.least(hi, "seg_end").alias("seg_end"),
+                        *[value.alias(a) for value, a in zip(given, attrs)])
+
+    def next_start(i: Column | int) -> Column:
+        return F.coalesce(F.get("_v", F.lit(i) if isinstance(i, int) else i)["start"], "seg_end")
+
+    pieces = F.concat(F.array(piece(F.col("seg_start"), next_start(0), None)),
+                      F.transform("_v", lambda v, i: piece(v["start"], next_start(i + 1), v)))
+    others = [c for c in runs.columns if c not in ("seg_start", "seg_end")]
+    return rows.select(*others, F.inline(pieces)).where("seg_start < seg_end")

@@ -25,7 +25,7 @@ from hopsale.operators import sales
 from hopsale.plans.file_jobs import publish_files
 from hopsale.session import run_folder, table_path
 from hopsale.sources import feeds, logs, publish
-from hopsale.streaming import runner
+from hopsale.streaming import runner, window_state
 from hopsale.streaming.sources import feed_file_stream, log_stream
 from hopsale.streaming.state import BatchTable, VersionedTable
 from hopsale.streaming.topology import (ITEM_ATTRS, USER_ATTRS, ChangelogSnapshot,
@@ -110,10 +110,25 @@ def stream_trailing_hour_report(spark: SparkSession, data_dir: str,
     return topo.report_table.read().drop("batch")
 
 
-def stream_item_window_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_window_updates(spark: SparkSession, data_dir: str, root: str) -> BatchTable:
+    """Sum what buyers aged 18 to 35 order into hopping windows, keeping the sums as keyed state.
+
+    Returns the table of revisions: per micro-batch, only the windows that its orders fall
+    in. The same ``root`` resumes from its checkpoint.
+    """
+    revisions = BatchTable(spark, f"{root}/revisions", T._parse_datatype_string(window_state.RUNS))
+    orders = tagged_logs(spark, {"order": log_glob(data_dir, "order_log")}).drop("log")
+    users = log_stream(spark, log_glob(data_dir, "user_log"))
+    purchases = window_state.young_purchases(logs.decode_orders(orders, distinct=False), logs.decode_users(users, distinct=False))
+    runner.run_to_end(window_state.revised_runs(purchases).writeStream.foreachBatch(revisions.write), f"{root}/checkpoint")
+    return revisions
+
+
+def stream_item_window_updates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Last revision of every per-item hopping-window quantity (any sign)."""
-    return run_sales(spark, data_dir, ("quantities",), "item-window-updates",
-                     logs_read=("order", "user")).current("quantities")
+    revisions = run_window_updates(spark, data_dir, root or run_folder(spark, "item-window-updates"))
+    return window_state.last_revisions(revisions.read()).select(
+        "item_name", "window_start", (F.col("window_start") + schemas.WINDOW_SIZE_MS).alias("window_end"), "quantity")
 
 
 # -- changelog snapshots -----------------------------------------------------------

@@ -57,52 +57,59 @@ def _parsed(log: DataFrame) -> DataFrame:
         F.col("timestamp").alias("record_ts"))
 
 
-def _keep(condition: Column, *cols: Column) -> Column:
+def _keep(condition: Column, *cols: Column, strict: bool = False) -> Column:
     """Zero or one struct of ``cols`` per row, for ``explode``.
 
     Dropping rows through a generator instead of a filter keeps the decode
-    from being re-evaluated inside a pushed-down predicate.
+    from being re-evaluated inside a pushed-down predicate. ``strict`` fails
+    where the condition doesn't hold.
     """
-    return F.explode(F.when(condition, F.array(F.struct(*cols)))).alias("_r")
+    kept = F.when(condition, F.array(F.struct(*cols)))
+    if strict:
+        kept = kept.otherwise(F.raise_error(F.concat(
+            F.lit("undecodable record in "), "topic", F.lit(", partition "), "partition", F.lit(", offset "), "offset")))
+    return F.explode(kept).alias("_r")
 
 
-def decode_orders(log: DataFrame) -> DataFrame:
+def decode_orders(log: DataFrame, strict: bool = False, distinct: bool = True) -> DataFrame:
     """Typed orders with their log position; bad payloads are left out.
 
     Columns: partition, offset, key, user_name, item_name, transaction_ts,
     quantity, record_ts. Two records with equal key and value stay two orders.
+    ``strict`` fails on a bad payload, null included. Without ``distinct``,
+    copies of a record are kept, for streams that drop them otherwise.
     """
     p = _parsed(log)
     d = p.select("topic", "partition", "offset", "key", "record_ts",
-                 _keep(F.col("_obj"), *decode_fields(F.col("_v"), schemas.ORDER_FIELDS)))
+                 _keep(F.col("_obj"), *decode_fields(F.col("_v"), schemas.ORDER_FIELDS), strict=strict))
     d = d.select("*", "_r.*").drop("_r")
-    return distinct_records(d).select(
+    return (distinct_records(d) if distinct else d).select(
         "partition", "offset", "key", "user_name", "item_name",
         "transaction_ts", "quantity", "record_ts")
 
 
-def _decode_changelog(log: DataFrame, fields) -> DataFrame:
+def _decode_changelog(log: DataFrame, fields, strict: bool, distinct: bool) -> DataFrame:
     p = _parsed(log)
     d = p.select("topic", "partition", "offset", "key", "record_ts",
                  _keep(F.col("_obj") | F.col("_null"), F.col("_null").alias("is_delete"),
-                       *decode_fields(F.col("_v"), fields)))
+                       *decode_fields(F.col("_v"), fields), strict=strict))
     d = d.select("*", "_r.*").drop("_r")
     cols = [c for c, _, _ in fields]
-    return distinct_records(d).select(
+    return (distinct_records(d) if distinct else d).select(
         "partition", "offset", "key", "is_delete", *cols, "record_ts")
 
 
-def decode_users(log: DataFrame) -> DataFrame:
-    """User versions and deletes (null value) with their log position."""
-    return _decode_changelog(log, schemas.USER_FIELDS)
+def decode_users(log: DataFrame, strict: bool = False, distinct: bool = True) -> DataFrame:
+    """User versions and deletes (null value) with their log position; options as for orders."""
+    return _decode_changelog(log, schemas.USER_FIELDS, strict, distinct)
 
 
-def decode_items(log: DataFrame) -> DataFrame:
+def decode_items(log: DataFrame, strict: bool = False, distinct: bool = True) -> DataFrame:
     """Item versions and deletes (null value) with their log position.
 
     Category text is kept exactly as written (case and blanks included).
     """
-    return _decode_changelog(log, schemas.ITEM_FIELDS)
+    return _decode_changelog(log, schemas.ITEM_FIELDS, strict, distinct)
 
 
 def quarantine(log: DataFrame, deletes_allowed: bool) -> DataFrame:
