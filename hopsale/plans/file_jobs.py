@@ -13,7 +13,7 @@ from hopsale import schemas
 from hopsale.functions.render import result_records
 from hopsale.operators import sales
 from hopsale.plans import log_jobs
-from hopsale.session import table_path
+from hopsale.session import run_folder, table_path
 from hopsale.sources import feeds, publish
 
 USER_ATTRS = ["user_address", "gender", "age"]
@@ -117,24 +117,43 @@ def encode_item_json(spark: SparkSession, data_dir: str) -> DataFrame:
                           ["file_name", "line_no"])
 
 
-def publish_order_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order log records of the accepted order lines, routed by buyer."""
-    return publish.publish_orders(ingest_orders(spark, data_dir))
+def _publish_file(spark: SparkSession, data_dir: str, name: str, layout, make, out_dir: str | None, strict: bool) -> DataFrame:
+    feed, out_dir = _feed(spark, data_dir, f"{name}_feed"), out_dir or run_folder(spark, f"publish-{name}s")
+    rejected = feeds.rejects(feed, layout, f"{name}s")
+    if strict and not rejected.where("reason = 'value'").isEmpty():
+        raise ValueError(f"the {name} feed holds lines with bad values; nothing was published")
+    rejected.write.parquet(f"{out_dir}/rejects")
+    return publish.write_log(make(feed), f"{out_dir}/{name}_log")
 
 
-def publish_user_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User changelog records of the accepted user lines."""
-    return publish.publish_users(ingest_users(spark, data_dir))
+def publish_order_file(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Publish the accepted order lines as an order log, routed by buyer.
+
+    Writes ``order_log`` and ``rejects`` under ``out_dir``, by default a new folder beside the
+    session's checkpoints. With ``strict``, a line with a bad value stops the run before
+    anything is written.
+    """
+    return _publish_file(spark, data_dir, "order", feeds.ORDER_LAYOUT,
+                         lambda feed: publish.publish_orders(feeds.ingest_orders(feed)), out_dir, strict)
+
+
+def publish_user_file(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Publish the accepted user lines as a user changelog; outputs as for orders."""
+    return _publish_file(spark, data_dir, "user", feeds.USER_LAYOUT,
+                         lambda feed: publish.publish_users(feeds.ingest_users(feed)), out_dir, strict)
 
 
-def publish_item_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item changelog records of the accepted item lines."""
-    return publish.publish_items(ingest_items(spark, data_dir))
+def publish_item_file(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Publish the accepted item lines as an item changelog; outputs as for orders."""
+    return _publish_file(spark, data_dir, "item", feeds.ITEM_LAYOUT,
+                         lambda feed: publish.publish_items(feeds.ingest_items(feed)), out_dir, strict)
 
 
-def render_result_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Windowed sales rows as keyed text records of the result log."""
-    return result_records(log_jobs.windowed_sales(spark, data_dir))
+def render_result_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Windowed sales rows as keyed text records, written to a result log under ``out_dir``."""
+    path = f"{out_dir or run_folder(spark, 'result-records')}/result_log"
+    result_records(log_jobs.windowed_sales(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def publish_files(spark: SparkSession, data_dir: str, out_dir: str,

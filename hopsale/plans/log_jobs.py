@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from hopsale import schemas
 from hopsale.functions.keys import java_string_hash, partition_for
 from hopsale.operators import changelog, sales
-from hopsale.session import table_path
-from hopsale.sources import logs
+from hopsale.session import run_folder, table_path
+from hopsale.sources import logs, publish
 
 USER_ATTRS = ["user_address", "gender", "age"]
 ITEM_ATTRS = ["item_address", "category", "price"]
@@ -90,11 +90,26 @@ def scan_log_partition(spark: SparkSession, data_dir: str, partition: int = 0) -
 
 
 def export_log_text(spark: SparkSession, data_dir: str, partition: int | None = 0,
-                    client_id: str = "consumer11") -> DataFrame:
-    """Audit lines for the records of an order-log partition (all when None)."""
+                    client_id: str = "consumer11", out_dir: str | None = None) -> DataFrame:
+    """Append audit lines for the records of an order-log partition (all when None) to a text
+    folder, by default a new one beside the session's checkpoints, and return them."""
     parts = None if partition is None else [partition]
-    return logs.export_lines(logs.scan_partition(_log(spark, data_dir, "order_log"), parts),
-                             client_id)
+    lines = logs.export_lines(logs.scan_partition(_log(spark, data_dir, "order_log"), parts), client_id)
+    logs.append_text(lines, out_dir or f"{run_folder(spark, 'export')}/text")
+    return lines
+
+
+def repartition_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None, partitions: int = 2) -> DataFrame:
+    """Rewrite the three logs so that equal keys share one of ``partitions`` and keep their order.
+
+    The new logs lie under ``out_dir`` in a folder for each topic and partition, which can be
+    read alone.
+    """
+    path = f"{out_dir or run_folder(spark, 'repartitioned')}/logs"
+    three = [logs.distinct_records(_log(spark, data_dir, f"{name}_log")) for name in ("order", "user", "item")]
+    rows = publish.repartitioned(three[0].unionByName(three[1]).unionByName(three[2]), partitions)
+    rows.write.partitionBy("topic", "partition").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
 # -- dimension tables --------------------------------------------------------

@@ -29,9 +29,9 @@ def encode(rows: DataFrame, fields, id_cols: list[str]) -> DataFrame:
 
 
 def positions(rows: DataFrame, group_col: str, order_cols: list[str],
-              block_rows: int = BLOCK_ROWS) -> DataFrame:
+              block_rows: int = BLOCK_ROWS, ties: tuple[str, ...] = ()) -> DataFrame:
     """Add ``offset``: 0-based position of each row inside its ``group_col``
-    when ordered by ``order_cols`` (the last one numeric, e.g. a line number).
+    when ordered by ``order_cols`` (the last one numeric, e.g. a line number), then ``ties``.
 
     Blocks are ranges of the last order column of ``block_rows`` values, so a
     group is numbered by many tasks; only the per-block counts meet in one
@@ -45,7 +45,7 @@ def positions(rows: DataFrame, group_col: str, order_cols: list[str],
     wg = Window.partitionBy(group_col).orderBy(*outer, "_blk").rowsBetween(
         Window.unboundedPreceding, -1)
     starts = counts.select(*keys, F.coalesce(F.sum("_n").over(wg), F.lit(0)).alias("_base"))
-    wb = Window.partitionBy(*keys).orderBy(inner)
+    wb = Window.partitionBy(*keys).orderBy(inner, *ties)
     numbered = r.join(starts, keys).withColumn(
         "offset", (F.col("_base") + F.row_number().over(wb) - 1).cast("long"))
     return numbered.drop("_blk", "_base")
@@ -88,9 +88,22 @@ def publish_items(items: DataFrame, num_partitions: int = 2) -> DataFrame:
                    ["file_name", "line_no"], F.current_timestamp())
 
 
-def write_log(records: DataFrame, path: str, mode: str = "error") -> None:
-    """Write records as a log table, one folder per log partition."""
+def write_log(records: DataFrame, path: str, mode: str = "error") -> DataFrame:
+    """Write records as a log table, one folder per log partition, and return them read back."""
     records.write.mode(mode).partitionBy("partition").parquet(path)
+    return records.sparkSession.read.schema(records.schema).parquet(path).select(records.columns)
+
+
+def repartitioned(logs: DataFrame, num_partitions: int = 2) -> DataFrame:
+    """The records of any topics dealt anew over ``num_partitions`` each, by the hash of their keys.
+
+    Equal keys then share a partition, where records keep the order of their old offsets.
+    Adds the old position as ``old_partition`` and ``old_offset``.
+    """
+    rows = logs.withColumnsRenamed({"partition": "old_partition", "offset": "old_offset"}).withColumn(
+        "partition", partition_for(java_string_hash(F.col("key").cast("string")), num_partitions))
+    rows = positions(rows.withColumn("_log", F.struct("topic", "partition")), "_log", ["old_offset"], ties=("old_partition",))
+    return rows.select("topic", "partition", "offset", "key", "value", "timestamp", "old_partition", "old_offset")
 
 
 def weighted_starts(rows: DataFrame, group_col: str, order_cols: list[str], weight_col: str,

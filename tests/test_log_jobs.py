@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from hopsale.plans import log_jobs, log_jobs_sql
 from tests.conftest import assert_matches_sql
@@ -47,3 +48,31 @@ def test_job_on_odd_tables(spark, odd, scratch_dir, job, sql_name):
 def test_job_at_sf001(spark, sf001, scratch_dir, job, sql_name):
     df = getattr(log_jobs, job)(spark, sf001)
     assert_matches_sql(df, sf001, getattr(log_jobs_sql, sql_name), scratch_dir, "sf001-" + job)
+
+
+def test_repartitioned_logs_keep_tables_and_order(spark, odd, tmp_path):
+    new = log_jobs.repartition_logs(spark, odd, str(tmp_path))
+    names = ("order", "user", "item")
+    assert new.count() == sum(spark.read.parquet(f"{odd}/{n}_log.parquet").distinct().count() for n in names)
+    for name in names:
+        one = new.where(F.col("topic") == f"{name}s").drop("old_partition", "old_offset")
+        one.write.parquet(f"{tmp_path}/data/{name}_log.parquet")
+    for job in (log_jobs.users_latest, log_jobs.items_latest):
+        was, now = job(spark, odd), job(spark, f"{tmp_path}/data")
+        assert was.exceptAll(now).isEmpty() and now.exceptAll(was).isEmpty()
+    positions = {}
+    for r in new.select("topic", "partition", "offset", "key", "old_offset", "old_partition").collect():
+        positions.setdefault((r.topic, r.partition), []).append((r.offset, r.old_offset, r.old_partition))
+    for rows in positions.values():
+        rows.sort()
+        assert [r[0] for r in rows] == list(range(len(rows)))
+        assert [r[1:] for r in rows] == sorted(r[1:] for r in rows)
+    assert new.groupBy("topic", "key").agg(F.countDistinct("partition").alias("n")).where("n > 1").isEmpty()
+    # One partition is read without the others.
+    assert spark.read.parquet(f"{tmp_path}/logs/topic=orders/partition=1").count() == len(positions["orders", 1])
+
+
+def test_export_appends_lines(spark, odd, tmp_path):
+    for times in (1, 2):
+        lines = log_jobs.export_log_text(spark, odd, out_dir=f"{tmp_path}/text")
+        assert spark.read.text(f"{tmp_path}/text").count() >= times * lines.count() > 0
