@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from hopsale import schemas
 from hopsale.operators import sales
 from hopsale.plans.file_jobs import publish_files
+from hopsale.plans.running_sales import RunningSales
 from hopsale.session import run_folder, table_path
 from hopsale.sources import feeds, logs, publish
 from hopsale.streaming import runner, window_state
@@ -69,21 +70,24 @@ def start_sales(spark: SparkSession, data_dir: str, root: str, outputs=("leaderb
     return topo, q
 
 
-def stream_windowed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Windowed sales kept by the streaming topology, with every revision also
-    written to a result log keyed by category."""
-    topo = run_sales(spark, data_dir, ("sales",), "windowed-sales",
-                     result_partitions=RESULT_PARTITIONS)
-    return topo.current("sales")
+def run_windowed_sales(spark: SparkSession, data_dir: str, root: str, **options) -> RunningSales:
+    """Keep windowed sales as sums in the state store, with a result log of their revisions."""
+    job = RunningSales(spark, root, **options)
+    job.run(*(log_stream(spark, path) for path in log_paths(data_dir).values()))
+    return job
+
+
+def stream_windowed_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Windowed sales kept by the stream, with every revision also written to a result log
+    keyed by category."""
+    return run_windowed_sales(spark, data_dir, root or run_folder(spark, "windowed-sales")).current()
 
 
 def stream_result_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The result log the streaming topology writes: one keyed text record per
-    revised window row, routed to a partition by the category's Java string
-    hash, with gap-free offsets per partition."""
-    topo = run_sales(spark, data_dir, ("sales",), "result-log",
-                     result_partitions=RESULT_PARTITIONS)
-    return topo.result_log_records().select(
+    """The result log of the windowed sales stream: one keyed text record per revised window,
+    routed to a partition by the category's Java string hash, with gap-free offsets per partition."""
+    job = run_windowed_sales(spark, data_dir, run_folder(spark, "result-log"), partitions=RESULT_PARTITIONS)
+    return job.log.records().select(
         "partition", "offset", F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"), "timestamp")
 
@@ -116,7 +120,7 @@ def run_window_updates(spark: SparkSession, data_dir: str, root: str) -> BatchTa
     Returns the table of revisions: per micro-batch, only the windows that its orders fall
     in. The same ``root`` resumes from its checkpoint.
     """
-    revisions = BatchTable(spark, f"{root}/revisions", T._parse_datatype_string(window_state.RUNS))
+    revisions = BatchTable(spark, f"{root}/revisions", T.StructType.fromDDL(window_state.RUNS))
     orders = tagged_logs(spark, {"order": log_glob(data_dir, "order_log")}).drop("log")
     users = log_stream(spark, log_glob(data_dir, "user_log"))
     purchases = window_state.young_purchases(logs.decode_orders(orders, distinct=False), logs.decode_users(users, distinct=False))
@@ -127,7 +131,7 @@ def run_window_updates(spark: SparkSession, data_dir: str, root: str) -> BatchTa
 def stream_item_window_updates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Last revision of every per-item hopping-window quantity (any sign)."""
     revisions = run_window_updates(spark, data_dir, root or run_folder(spark, "item-window-updates"))
-    return window_state.last_revisions(revisions.read()).select(
+    return window_state.last_revisions(revisions.read(), ["quantity"]).select(
         "item_name", "window_start", (F.col("window_start") + schemas.WINDOW_SIZE_MS).alias("window_end"), "quantity")
 
 
