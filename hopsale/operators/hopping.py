@@ -101,6 +101,16 @@ def segments(points: DataFrame, key: str) -> DataFrame:
     return runs.where(F.col("live") > 0)
 
 
+def dealt_out(runs: DataFrame, *keys: str) -> DataFrame:
+    """Repartition runs that are about to be expanded, over all shuffle partitions.
+
+    Adaptive execution merges partitions with few bytes. Runs are small before they are
+    expanded, so that would leave hundreds of times as many rows to a few tasks. It keeps
+    to a number of partitions that is given.
+    """
+    return runs.repartition(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def explode_segments(runs: DataFrame, slide_ms: int) -> DataFrame:
     """One row per window start of every run (narrow, no shuffle)."""
     starts = F.sequence(F.col("seg_start"), F.col("seg_end") - slide_ms,
@@ -136,7 +146,7 @@ def hopping_sums(facts: DataFrame, key: str, t: Column, q: Column,
         if positive_only:
             runs = runs.where(F.col("quantity") > 0)
         runs = runs.select(key, "chunk", "seg_start", "seg_end", "quantity")
-        runs = runs.repartition(key, "chunk")
+        runs = dealt_out(runs, key, "chunk")
         out = explode_segments(runs, slide_ms).select(key, "window_start", "quantity")
     if positive_only:
         out = out.where(F.col("quantity") > 0)

@@ -156,7 +156,7 @@ def sales_from_priced_runs(runs: DataFrame, size_ms: int, slide_ms: int,
                            extra: list[str] | None = None) -> DataFrame:
     """Window rows of priced runs: expanded where they are."""
     runs = _run_columns(runs, extra or [])
-    runs = runs.repartition("item_name", "chunk")
+    runs = hopping.dealt_out(runs, "item_name", "chunk")
     out = hopping.explode_segments(runs, slide_ms).withColumn(
         "window_end", F.col("window_start") + size_ms)
     return out.select(*schemas.WINDOWED_SALES_COLUMNS, *(extra or []))
@@ -231,7 +231,7 @@ def rank_priced_runs(runs: DataFrame, top_n: int | None, size_ms: int, slide_ms:
     pieces = (_run_columns(runs, extra or []).withColumn("_span", F.explode(spans))
               .withColumn("seg_start", F.greatest(F.col("seg_start"), F.col("_span")))
               .withColumn("seg_end", F.least(F.col("seg_end"), F.col("_span") + span_ms)))
-    pieces = pieces.repartition("category", "_span")
+    pieces = hopping.dealt_out(pieces, "category", "_span")
     rows = (hopping.explode_segments(pieces, slide_ms)
             .withColumn("window_end", F.col("window_start") + size_ms))
     ranked = rank_by_revenue(rows, ["window_start", "category", "_span"], top_n)
