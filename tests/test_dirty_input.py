@@ -143,3 +143,8 @@ def test_changelog_stream_resumes_in_its_folder(spark, tmp_path):
     more = log(spark, "users", [("", None), ("ann", {"userName": "ann", "age": 21}), ("bob", {"userName": "bob", "age": 30})])
     more.where("offset > 0").write.mode("append").parquet(f"{folder}/user_log.parquet")
     assert sorted((r.user_name, r.age) for r in stream_jobs.stream_users_latest(spark, folder, root).collect()) == [("ann", 21), ("bob", 30)]
+
+
+def test_the_last_of_repeated_fields_counts(spark):
+    record = [(b"a", b'{"userName":"a","age":1,"age":2}', "users", 0, 0, None)]
+    assert [r.age for r in logs.decode_users(spark.createDataFrame(record, schemas.ENVELOPE)).collect()] == [2]
