@@ -31,7 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     in any direction. Large and small stars alternate until nothing changes, which
     takes about log n rounds even for long chains. Each round is checkpointed, so a
     lost executor repeats one round at most. Minima are combined before they are
-    shuffled, so a node with many links makes no task heavy.
+    shuffled. Links meet their node's minimum in a join, where adaptive execution splits
+    a node with very many of them.
     """
     one, two = links.columns
     now = (links.where(F.col(one) != F.col(two))

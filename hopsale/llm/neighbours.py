@@ -33,24 +33,41 @@ def quantised(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return whole.astype(exact), scale, np.linalg.norm(vectors - whole * scale[:, None], axis=1)
 
 
+def normalised(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors over a power of two each, so that the largest component is from 0.5 to 1, and the powers.
+
+    This changes no digit, and products neither overflow nor vanish.
+    """
+    power = np.frexp(np.abs(vectors).max(axis=1))[1]
+    return np.ldexp(vectors, -power[:, None]), power
+
+
+def times_power(x: np.ndarray, power: np.ndarray) -> np.ndarray:
+    """``x`` times two to the ``power``; infinite where no double is large enough."""
+    with np.errstate(over="ignore"):
+        return np.ldexp(x, power)
+
+
 def nearest_in_tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
                     k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query, its ``k`` nearest here other than itself: ids and scores, nearest first."""
+    vectors, power = normalised(vectors)
     whole, scale, error = quantised(vectors)
     length = np.linalg.norm(vectors, axis=1)
     rows = max(1, CELLS_PER_PRODUCT // len(ids))
     for at in range(0, len(query_ids), rows):
-        q, own = queries[at:at + rows], query_ids[at:at + rows]
+        (q, q_power), own = normalised(queries[at:at + rows]), query_ids[at:at + rows]
+        powers = q_power[:, None] + power
         q_whole, q_scale, q_error = quantised(q)
         about = (q_whole @ whole.T).astype(np.float64) * q_scale[:, None] * scale
         # |q.c - q'.c'| <= |q - q'||c| + |q'||c - c'|, with a little more for float rounding
         bound = (q_error[:, None] * length + (np.linalg.norm(q, axis=1) + q_error)[:, None] * error) * (1 + 1e-9) + 1e-12 * np.abs(about)
-        least = np.where(own[:, None] == ids, -np.inf, about - bound)
+        least = np.where(own[:, None] == ids, -np.inf, times_power(about - bound, powers))
         kth = np.partition(least, -k, axis=1)[:, -k] if k < len(ids) else np.full(len(q), -np.inf)
-        survives = (about + bound >= kth[:, None]) & (own[:, None] != ids)
+        survives = (times_power(about + bound, powers) >= kth[:, None]) & (own[:, None] != ids)
         for i, near in enumerate(survives):
             near = np.flatnonzero(near)
-            scores = (vectors[near] * q[i]).sum(axis=1)
+            scores = times_power((vectors[near] * q[i]).sum(axis=1), powers[i, near])
             best = np.lexsort((ids[near], -scores))[:k]
             yield int(own[i]), ids[near][best], scores[best]
 
@@ -68,10 +85,12 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 20, key:
     A query never finds a vector with its own key. Ties go to the smaller key. If a key
     repeats, its smallest vector counts; rows without a key don't. Unusable vectors take no part, and
     vectors are compared only with those of the same length. A query with fewer
-    candidates gets them all; one with none gets no row.
+    candidates gets them all; one with none gets no row. Products too large for a double
+    score infinity and tie.
 
     No block is sent to all tasks: candidates are repeated once per query block, and
-    queries once per candidate block, so memory stays bounded by the blocks' sizes.
+    queries once per candidate block, so memory stays bounded by the blocks' sizes. What is
+    shuffled grows with the number of queries times the number of vectors.
     """
     def prepared(rows: DataFrame) -> DataFrame:
         return rows.select(F.col(key).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("vector")).where(

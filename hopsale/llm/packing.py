@@ -1,11 +1,11 @@
 """Packing documents into equal training sequences.
 
-Every document's ids are cut into whole sequences and one shorter rest. Rests
-are gathered into groups of ``WINDOWS`` sequences and dealt out by
-Karmarkar-Karp multiway differencing: partial partitions with opposing
-imbalances merge until all windows are nearly equal. As documents may be cut
-anywhere, the few ids by which a window exceeds its capacity move on to windows
-with room; if there is no room, the window count rises.
+Documents that fit a sequence are gathered into groups of about ``WINDOWS``
+sequences and dealt out whole by Karmarkar-Karp multiway differencing: partial
+partitions with opposing imbalances merge until all windows are nearly equal.
+Where one still exceeds its capacity, the window count rises. Longer documents are
+cut into whole sequences, and what is left of them fills the room in the windows.
+Only if that is too little are some of the shorter documents cut too.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from hopsale.llm.pieces import id_encoder
 
 WINDOWS = 16
+SPARE_WINDOWS = 4
 PIECES_PER_BATCH = 4096
 
 
@@ -50,96 +51,92 @@ def differencing(sizes: list[int], windows: int) -> list[list[int]]:
     return dealt + [[] for _ in range(windows - len(dealt))]
 
 
-def pack_group(sizes: list[int], capacity: int) -> list[list[tuple[int, int, int]]]:
-    """Windows of at most ``capacity``: (position, start, length) of every cut.
+def pack_group(sizes: list[int], capacity: int) -> list[list[int]]:
+    """Positions of the sizes in each window, none of which exceeds ``capacity``.
 
-    All of each size is covered, in cuts that do not overlap.
+    The first attempt has as few windows as could hold all sizes. Where a window
+    exceeds the capacity, the count rises and all sizes are dealt out anew. No single
+    size may exceed the capacity.
     """
     windows = max(1, -(-sum(sizes) // capacity))
     while True:
-        dealt = [[(at, 0, sizes[at]) for at in items] for items in differencing(sizes, windows)]
-        over = []
-        for cuts in dealt:
-            excess = sum(length for *_, length in cuts) - capacity
-            while excess > 0:
-                at, start, length = cuts.pop()
-                moved = min(excess, length)
-                over.append((at, start + length - moved, moved))
-                if length > moved:
-                    cuts.append((at, start, length - moved))
-                excess -= moved
-        for cuts in dealt:
-            room = capacity - sum(length for *_, length in cuts)
-            while room and over:
-                at, start, length = over.pop()
-                moved = min(room, length)
-                cuts.append((at, start, moved))
-                if length > moved:
-                    over.append((at, start + moved, length - moved))
-                room -= moved
-        if not over:
-            return [cuts for cuts in dealt if cuts]
+        dealt = differencing(sizes, windows)
+        if all(sum(sizes[at] for at in items) <= capacity for items in dealt):
+            return [items for items in dealt if items]
         windows += 1
 
 
+def _size(cuts: list[tuple]) -> int:
+    return sum(length for *_, length in cuts)
+
+
 class Packer:
     """Turns a stream of documents' ids into pieces with a place in a sequence."""
 
     def __init__(self, length: int, first_sequence: int):
         self.length, self.sequence = length, first_sequence
-        self.rests: list[tuple] = []  # (document, first id, ids)
-        self.held = 0
+        self.whole: list[tuple] = []  # (document, first id, ids) of documents that fit a sequence
+        self.loose: list[tuple] = []  # the same of what may be cut anywhere
+        self.held = self.spare = 0  # ids in either
 
     def add(self, document: tuple, n_tokens: int) -> Iterator[tuple]:
         """Yields (document, start, length, sequence, offset) of finished pieces."""
-        whole = n_tokens - n_tokens % self.length
-        for start in range(0, whole, self.length):
+        if n_tokens <= self.length:
+            self.whole.append((document, 0, n_tokens))
+            self.held += n_tokens
+            if self.held >= WINDOWS * self.length:
+                yield from self._pack()
+            return
+        full = n_tokens - n_tokens % self.length
+        for start in range(0, full, self.length):
             yield document, start, self.length, self.sequence, 0
             self.sequence += 1
-        if whole < n_tokens:
-            self.rests.append((document, whole, n_tokens - whole))
-            self.held += n_tokens - whole
-        size = WINDOWS * self.length
-        while self.held >= size:  # the last rest is cut so that a group is exactly full
-            document, start, length = self.rests.pop()
-            later = self.held - size
-            yield from self._pack(self.rests + [(document, start, length - later)])
-            self.rests = [(document, start + length - later, later)] if later else []
-            self.held = later
-
-    def _pack(self, rests: list[tuple]) -> Iterator[tuple]:
-        for cuts in pack_group([length for *_, length in rests], self.length):
-            offset = 0
-            for at, start, length in cuts:
-                document, first, _ = rests[at]
-                yield document, first + start, length, self.sequence, offset
-                offset += length
-            self.sequence += 1
+        if full < n_tokens:
+            self._loosen([(document, full, n_tokens - full)])
+        while self.spare > SPARE_WINDOWS * self.length:
+            yield from self._filled([], self.length)
+
+    def _loosen(self, cuts: list[tuple]) -> None:
+        self.loose += cuts
+        self.spare += _size(cuts)
+
+    def _filled(self, cuts: list[tuple], size: int) -> Iterator[tuple]:
+        """One sequence of ``size`` ids: the given cuts and as many loose ids as there is room for."""
+        room = size - _size(cuts)
+        self.spare -= room
+        while room:
+            document, start, length = self.loose.pop()
+            taken = min(room, length)
+            cuts.append((document, start, taken))
+            if length > taken:
+                self.loose.append((document, start + taken, length - taken))
+            room -= taken
+        offset = 0
+        for document, start, length in cuts:
+            yield document, start, length, self.sequence, offset
+            offset += length
+        self.sequence += 1
+
+    def _pack(self) -> Iterator[tuple]:
+        """Deal out whole documents. If loose ids can't fill all windows, the emptiest are taken apart."""
+        dealt = pack_group([length for *_, length in self.whole], self.length)
+        windows = sorted(([self.whole[at] for at in items] for items in dealt), key=_size)
+        self.whole, self.held = [], 0
+        while windows:
+            fullest = windows.pop()
+            while self.length - _size(fullest) > self.spare and windows:
+                self._loosen(windows.pop(0))
+            if self.length - _size(fullest) > self.spare:
+                self._loosen(fullest)
+            else:
+                yield from self._filled(fullest, self.length)
 
     def close(self) -> Iterator[tuple]:
         """The last group: whole sequences, then shorter ones of a power of two each."""
-        last, size = [], self.held % self.length
-        while size:
-            document, start, length = self.rests.pop()
-            moved = min(size, length)
-            last.append((document, start + length - moved, moved))
-            if length > moved:
-                self.rests.append((document, start, length - moved))
-            size -= moved
-        if self.rests:
-            yield from self._pack(self.rests)
-        left = sum(length for *_, length in last)
-        while left:
-            room, offset = 1 << (left.bit_length() - 1), 0
-            left -= room
-            while offset < room:
-                document, start, length = last.pop()
-                taken = min(room - offset, length)
-                yield document, start, taken, self.sequence, offset
-                if length > taken:
-                    last.append((document, start + taken, length - taken))
-                offset += taken
-            self.sequence += 1
+        if self.whole:
+            yield from self._pack()
+        while self.spare:
+            yield from self._filled([], self.length if self.spare >= self.length else 1 << (self.spare.bit_length() - 1))
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, length: int = 1024,

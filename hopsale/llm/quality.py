@@ -31,6 +31,9 @@ class QualityModel(NamedTuple):
     intercept: float
 
 
+UNDECIDED = QualityModel(b"", b"", 0.0, 0.0)
+
+
 def blocks(text: bytes) -> list[bytes]:
     """A long text would outgrow the dictionaries' influence, so it is measured in blocks."""
     return [text[at:at + BLOCK_BYTES] for at in range(0, len(text), BLOCK_BYTES)]
@@ -70,7 +73,10 @@ def calibrated(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> tuple[float, f
 
 
 def fit_model(texts: list[bytes], labels: list[int]) -> QualityModel:
-    """Dictionaries from every other text of either class, calibration on the rest."""
+    """Dictionaries from every other text of either class, calibration on the rest.
+
+    A class with too little text for a dictionary leaves the model undecided.
+    """
     seen, built, held = {0: 0, 1: 0}, {0: [], 1: []}, []
     for text, label in zip(texts, labels):
         seen[label] += 1
@@ -81,7 +87,7 @@ def fit_model(texts: list[bytes], labels: list[int]) -> QualityModel:
     try:
         bad, good = (zstandard.train_dictionary(DICTIONARY_BYTES, built[label]).as_bytes() for label in (0, 1))
     except zstandard.ZstdError:  # too few examples to find common strings in
-        bad, good = (b"".join(built[label])[-DICTIONARY_BYTES:] for label in (0, 1))
+        return UNDECIDED
     measure = compressors(good, bad)
     x = np.array([size_difference(text, *measure) for text, _ in held])
     slope, intercept = calibrated(x, np.array([label for _, label in held], float))
@@ -92,8 +98,9 @@ def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality",
                 key: str = "doc_id", text: str = "text") -> QualityModel:
     """Learn from up to ``per_class`` labelled documents of either class.
 
-    The sample's bound also bounds the one task that learns. Without labelled
-    documents every text scores 0.5.
+    The sample's bound also bounds the one task that learns. If a class has
+    no labelled documents, or too few to build a dictionary from, every text scores 0.5.
+    A document that repeats counts once.
     """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +111,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality",
 
     rows = labelled_sample(documents, labels, label, per_class, key, text).mapInArrow(
         fit, "good binary, bad binary, slope double, intercept double").collect()
-    return QualityModel(*(bytes(v) if isinstance(v, (bytes, bytearray)) else v for v in rows[0])) if rows else QualityModel(b"", b"", 0.0, 0.0)
+    return QualityModel(*(bytes(v) if isinstance(v, (bytes, bytearray)) else v for v in rows[0])) if rows else UNDECIDED
 
 
 def quality(text: Column, model: QualityModel) -> Column:

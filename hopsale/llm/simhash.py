@@ -22,6 +22,7 @@ from hopsale.llm.components import connected_components
 SEED = 42
 SHINGLES_PER_COUNT = 1 << 16
 CELLS_PER_COMPARISON = 1 << 20
+COMMON_PRINTS = 1000
 
 
 def text_fingerprint(text: bytes, shingle_words: int) -> int:
@@ -128,10 +129,15 @@ def near_duplicate_groups(documents: DataFrame, radius: int = 2, shingle_words:
     like any other but names none.
     """
     printed = documents.select(F.col(key), simhash(F.col(text), shingle_words).alias("fingerprint")).checkpoint()
-    distinct = printed.groupBy("fingerprint").agg(F.min(key).alias("least")).checkpoint()
+    distinct = printed.groupBy("fingerprint").agg(F.min(key).alias("least"), F.count("*").alias("copies")).checkpoint()
     roots = connected_components(near_links(distinct, radius))
     classes = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
         "root", F.coalesce("root", "fingerprint"))
     least = classes.groupBy("root").agg(F.min("least").alias("component_id"))
-    return printed.join(classes.join(least, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        key, "fingerprint", "component_id")
+    named = classes.join(least, "root").select(
+        F.col("fingerprint").alias("print"), "component_id", (F.col("copies") > printed.count() // COMMON_PRINTS).alias("common")).checkpoint()
+    # Fewer than COMMON_PRINTS fingerprints can be this common. All tasks get those, so copies of one text needn't meet.
+    common, others = F.broadcast(named.where("common")), named.where("not common")
+    alike = F.col("fingerprint") == F.col("print")
+    rare = printed.join(common, alike, "left_anti").join(others, alike)
+    return printed.join(common, alike).unionByName(rare).select(key, "fingerprint", "component_id")

@@ -89,6 +89,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
     The sample's bound also bounds the one task that learns and the model that comes
     back. If it changes the classes' shares, the intercept is set back to the shares of
     all labels, so scores mean the same whatever the number of labels. Without labelled documents every text scores 0.5.
+    A document that repeats counts once.
     """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

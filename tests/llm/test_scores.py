@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hopsale.llm import jobs, neighbours, quality, sharding, toxicity
+from hopsale.llm import jobs, neighbours, quality, sampling, sharding, toxicity
 from tests.conftest import data_root
 from tests.llm.conftest import documents, words
 
@@ -40,6 +40,30 @@ def test_scores_of_odd_texts_and_missing_labels(spark, odd_documents, no_documen
     assert {r.s for r in odd_documents.select(score(F.col("text"), unlabelled).alias("s")).collect()} == {0.5}
 
 
+def test_samples_stay_bounded_when_ids_repeat(spark):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)] + [(4, 0)] * 9, "doc_id bigint, toxic int")
+    rows = documents(spark, [f"text {i}" for i in range(100)] + ["text again"] * 3000, [*range(100), *[i % 100 for i in range(3000)]])
+    found = sampling.labelled_sample(rows, labels, "toxic", 10).collect()
+    assert all(0 < sum(r.label == y for r in found) <= 10 for y in (0, 1))
+    assert "text again" not in {r.text for r in found}  # of a repeated id, the smallest text counts
+
+
+def test_too_few_examples_for_a_dictionary_leave_quality_undecided(spark):
+    labels = spark.createDataFrame([(0, 0), (1, 1)], "doc_id bigint, quality int")
+    assert quality.fit_quality(documents(spark, ["bad", "good"]), labels) == quality.UNDECIDED
+
+
+@pytest.mark.parametrize("size", [1e-300, 1e-160, 1e150, 1e160])
+def test_neighbours_of_very_large_and_small_vectors(spark, size):
+    data = np.random.default_rng(2).normal(size=(80, 6))
+    table = spark.createDataFrame([(i, (v * size).tolist()) for i, v in enumerate(data)], "vec_id bigint, embedding array<double>")
+    got = neighbours.nearest_neighbours(table.where("vec_id = 0"), table, k=5).orderBy("rank").collect()
+    with np.errstate(all="ignore"):
+        scores = (data * data[0]).sum(axis=1) * size * size
+    best = [i for i in np.lexsort((np.arange(80), -scores)) if i][:5]
+    assert [r.vec_id for r in got] == best and np.allclose([r.score for r in got], scores[best], rtol=1e-9)
+
+
 def test_shards_fit_their_limit_and_split_only_when_needed(spark, odd_documents, no_documents):
     rng, limit = random.Random(3), 20_000
     texts = ["x" * rng.randrange(1, 400) for _ in range(3000)] + ["same"] * 100

@@ -118,9 +118,31 @@ def test_differencing_balances_windows():
 
 
 def test_window_count_rises_when_capacity_is_exceeded():
-    cuts = packing.pack_group([700, 700, 700], 1024)
-    assert len(cuts) == 3 and sum(n for w in cuts for *_, n in w) == 2100
-    assert all(sum(n for *_, n in w) <= 1024 for w in cuts)
+    rng = random.Random(6)
+    for sizes, fewest, windows in (([700, 700, 700], 3, 3), ([600, 600, 600], 2, 3), ([1024, 1, 1023], 2, 2),
+                                   ([rng.randrange(1, 1025) for _ in range(90)], 0, None)):
+        dealt = packing.pack_group(sizes, 1024)
+        assert sorted(at for items in dealt for at in items) == list(range(len(sizes)))
+        assert all(sum(sizes[at] for at in items) <= 1024 for items in dealt)
+        assert -(-sum(sizes) // 1024) >= fewest and windows in (None, len(dealt))
+
+
+@pytest.mark.parametrize("long_share", [0.0, 0.05, 0.4])
+def test_short_documents_stay_whole_and_nothing_is_padded(long_share):
+    rng = random.Random(7)
+    sizes = [rng.randrange(1025, 5000) if rng.random() < long_share else rng.randrange(1, 1025) for _ in range(3000)]
+    packer = packing.Packer(1024, 0)
+    found = [piece for at, n in enumerate(sizes) for piece in packer.add((at,), n)] + list(packer.close())
+    pieces, used = {}, {}
+    for (at,), start, length, sequence, offset in found:
+        pieces.setdefault(at, []).append((start, length))
+        used[sequence] = used.get(sequence, 0) + length
+    for at, n in enumerate(sizes):
+        ends = [0] + [start + length for start, length in sorted(pieces[at])]
+        assert [start for start, _ in sorted(pieces[at])] == ends[:-1] and ends[-1] == n
+    assert sum(n < 1024 for n in used.values()) <= 10 and max(used.values()) == 1024
+    short = [at for at, n in enumerate(sizes) if n <= 1024]
+    assert sum(len(pieces[at]) > 1 for at in short) <= (0.15 if long_share < 0.4 else 0.02) * len(short)
 
 
 @pytest.mark.parametrize("length", [1, 64, 1024])
