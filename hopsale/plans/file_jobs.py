@@ -24,6 +24,17 @@ def _feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return feeds.read_feed(spark, table_path(data_dir, name))
 
 
+def import_text_files(spark: SparkSession, out_dir: str, orders: str, users: str, items: str,
+                      line_end: str | None = None) -> str:
+    """Read order, user and item text files into the feed tables of a new data folder.
+
+    Returns ``out_dir``, which every job of this module then takes as its data folder.
+    """
+    for name, path in (("order_feed", orders), ("user_feed", users), ("item_feed", items)):
+        feeds.read_text_files(spark, path, line_end).write.parquet(table_path(out_dir, name))
+    return out_dir
+
+
 def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed orders from the raw order lines."""
     return feeds.ingest_orders(_feed(spark, data_dir, "order_feed"))

@@ -27,6 +27,7 @@ from hopsale.plans.running_sales import RunningSales
 from hopsale.session import run_folder, table_path
 from hopsale.sources import feeds, logs, publish
 from hopsale.streaming import runner, window_state
+from hopsale.streaming.once import records_once
 from hopsale.streaming.sources import feed_file_stream, log_stream
 from hopsale.streaming.state import BatchTable, VersionedTable
 from hopsale.streaming.topology import (ITEM_ATTRS, USER_ATTRS, ChangelogSnapshot,
@@ -44,6 +45,14 @@ def log_paths(data_dir: str, names=("order", "user", "item")) -> dict[str, str]:
     return {n: log_glob(data_dir, f"{n}_log") for n in names}
 
 
+def stream_orders_once(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Records of the order log, each passed on once, however often and late it is delivered."""
+    root = root or run_folder(spark, "orders-once")
+    records = records_once(log_stream(spark, log_glob(data_dir, "order_log")), ["topic", "partition"])
+    runner.run_to_end(records.writeStream.format("parquet").option("path", f"{root}/records"), f"{root}/checkpoint")
+    return spark.read.schema(records.schema).parquet(f"{root}/records")
+
+
 # -- the sales topology -----------------------------------------------------------
 
 def run_sales(spark: SparkSession, data_dir: str, outputs, name: str,

@@ -17,7 +17,7 @@ Everything is a Column expression; a line is either accepted or listed by
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Java's \s: space, tab, LF, VT, FF, CR.
@@ -31,6 +31,34 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_text_files(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """Feed table of a text file or a folder of them, with line numbers from 1.
+
+    Large files are read by many tasks, a range of bytes each. A line's number is its
+    place in its range after all lines of the ranges before, of which only the counts
+    meet. The lines are checkpointed first: a second reading might cut the files elsewhere.
+
+    Lines end at LF, CR or CR LF, or only at ``line_end``. A file is named by its folder if
+    that is called ``file_name=<name>``, which then holds one file, else by its own name.
+    """
+    reader = spark.read if line_end is None else spark.read.option("lineSep", line_end)
+    source, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    lines = reader.schema("value string").text(path).select(
+        source.alias("_file"), block.alias("_block"), F.monotonically_increasing_id().alias("_at"),
+        F.col("value").alias("line")).checkpoint()
+    before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("_file", "_block").agg(F.min("_at").alias("_first"), F.count("*").alias("_lines")).select(
+        "_file", "_block", (F.coalesce(F.sum("_lines").over(before), F.lit(0)) + 1 - F.col("_first")).alias("_shift"))
+
+    def unescaped(name: Column) -> Column:
+        return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+    folder = F.regexp_extract("_file", "/file_name=([^/]*)/[^/]*$", 1)
+    name = F.when(folder != "", unescaped(unescaped(folder))).otherwise(unescaped(F.regexp_extract("_file", "([^/]*)$", 1)))
+    return lines.join(blocks, ["_file", "_block"]).select(
+        name.alias("file_name"), (F.col("_at") + F.col("_shift")).alias("line_no"), "line")
+
+
 def is_blank(line: Column) -> Column:
     """True when the line holds nothing but whitespace."""
     return ~line.rlike("[^ \\t\\n\\x0B\\f\\r]")

@@ -37,6 +37,29 @@ def test_job_at_sf001(spark, sf001, scratch_dir, job, sql_name):
     assert_matches_sql(df, sf001, getattr(file_jobs_sql, sql_name), scratch_dir, "sf001-" + job)
 
 
+@pytest.mark.parametrize("split_bytes", ["500b", "128m"])
+def test_text_files_keep_line_numbers_however_they_are_split(spark, tmp_path, split_bytes):
+    texts = {"a b+c%.csv": "".join(f"line {i}{chr(120) * (i % 90)}\n" for i in range(400)), "no end.csv": "\n\none\r\ntwo\n\nlast",
+             "long.csv": "y" * 3000 + "\nshort\n", "empty.csv": ""}
+    (tmp_path / "in/file_name=day%3A1").mkdir(parents=True)
+    for name, text in texts.items():
+        (tmp_path / "in" / name).write_bytes(text.encode())
+    (tmp_path / "in/file_name=day%3A1/part.txt").write_bytes(b"first\nsecond")
+    before = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for name in before:
+            spark.conf.set(name, split_bytes)
+        files = feeds.read_text_files(spark, f"{tmp_path}/in/*.csv")
+        got = {(r.file_name, r.line_no): r.line for r in files.collect()}
+        folder = feeds.read_text_files(spark, f"{tmp_path}/in/file_name=day%3A1").collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    wanted = {(name, i): line for name, text in texts.items() for i, line in enumerate(text.splitlines(), 1)}
+    assert got == wanted
+    assert sorted(map(tuple, folder)) == [("day:1", 1, "first"), ("day:1", 2, "second")]
+
+
 def test_merge_partial_sales(spark, odd):
     got = {(r.category, r.item_name): r for r in file_jobs.merge_partial_sales(spark, odd).collect()}
     from tests.conftest import duck_with_tables

@@ -225,7 +225,7 @@ def test_bounded_dedupe_passes_each_record_once(spark, scratch_dir):
     # Every record twice, as a redelivering broker would land it.
     order_log.unionByName(order_log).write.mode("overwrite").parquet(f"{folder}/order_log.parquet")
     stream = tagged_logs(spark, {"order": f"{folder}/order_log.parquet*"},
-                         dedupe_horizon="1 day")
+                         compact=True)
     out = f"{scratch_dir}/dedupe-out"
     q = (stream.drop("log").writeStream.format("parquet").option("path", out)
          .option("checkpointLocation", f"{scratch_dir}/dedupe-ck")
