@@ -12,6 +12,7 @@ import random
 import time
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from hopsale import schemas
@@ -20,6 +21,7 @@ from hopsale.functions.render import result_records
 from hopsale.operators import changelog, hopping, sales
 from hopsale.plans import log_jobs, stream_jobs
 from hopsale.sources import logs
+from hopsale.streaming.runner import ROCKSDB, STATE_STORE
 from hopsale.streaming.topology import SalesTopology, tagged_logs
 
 T0 = 1_700_000_000_000
@@ -346,3 +348,23 @@ def test_report_comes_on_every_tick_without_new_records(spark, scratch_dir):
     reports = topo.report_table.read().collect()
     assert len({r.window_end for r in reports}) >= 3
     assert {(r.item_name, r.total, r.rank) for r in reports} == {("i", 6.0, 1)}
+
+
+@pytest.fixture
+def heap_state_store(spark):
+    """A session that keeps Spark's own default for the state of streams."""
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    yield spark
+    spark.conf.set(STATE_STORE, ROCKSDB)
+
+
+ANY_SESSION = [
+    (stream_jobs.stream_orders_once, lambda spark, data: spark.read.parquet(f"{data}/order_log.parquet")),
+]
+
+
+@pytest.mark.parametrize("job, batch", ANY_SESSION)
+def test_state_is_kept_in_any_session(heap_state_store, tmp_path, job, batch):
+    for name, log in zip(("order", "user", "item"), _logs(heap_state_store), strict=True):
+        log.write.parquet(f"{tmp_path}/{name}_log.parquet")
+    _same(job(heap_state_store, str(tmp_path)), batch(heap_state_store, str(tmp_path)))
