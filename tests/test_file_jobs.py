@@ -126,3 +126,10 @@ def test_encode_round_trip(spark, odd):
             if any(isinstance(v, float) and (math.isnan(v) or math.isinf(v)) for v in vals):
                 continue
             assert b[r.line_no] == vals
+
+
+def test_result_log_is_compact(spark, odd, tmp_path):
+    file_jobs.render_result_records(spark, odd, f"{tmp_path}/out")
+    size = sum(f.stat().st_size for f in (tmp_path / "out" / "result_log").glob("*.parquet"))
+    rows = spark.read.parquet(f"{tmp_path}/out/result_log")
+    assert rows.count() > 10_000 and size < 8 * rows.count()
