@@ -22,6 +22,7 @@ from hopsale.operators import changelog, hopping, sales
 from hopsale.plans import log_jobs, stream_jobs
 from hopsale.sources import logs
 from hopsale.streaming.runner import ROCKSDB, STATE_STORE
+from hopsale.streaming.state import BatchTable
 from hopsale.streaming.topology import SalesTopology, tagged_logs
 
 T0 = 1_700_000_000_000
@@ -368,3 +369,11 @@ def test_state_is_kept_in_any_session(heap_state_store, tmp_path, job, batch):
     for name, log in zip(("order", "user", "item"), _logs(heap_state_store), strict=True):
         log.write.parquet(f"{tmp_path}/{name}_log.parquet")
     _same(job(heap_state_store, str(tmp_path)), batch(heap_state_store, str(tmp_path)))
+
+
+def test_stored_texts_of_windows_are_compact(spark, tmp_path):
+    text = F.concat(F.lit("OrderItem [itemName=pen, quantity=3, windowStart="), (T0 + F.col("id") * 5000).cast("string"), F.lit("]"))
+    table = BatchTable(spark, f"{tmp_path}/lines", stream_jobs.LINES)
+    table.write(spark.range(0, 100_000, 1, 1).select(F.col("id").alias("offset"), text.alias("line")), 0)
+    assert table.read().count() == 100_000
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < 500_000
