@@ -20,8 +20,10 @@ from hopsale.functions.keys import java_string_hash, partition_for
 from hopsale.functions.render import result_records
 from hopsale.operators import changelog, hopping, sales
 from hopsale.plans import log_jobs, stream_jobs
+from hopsale.plans.running_sales import SalesAfterHistory
 from hopsale.sources import logs
 from hopsale.streaming.runner import ROCKSDB, STATE_STORE
+from hopsale.streaming.sources import log_stream
 from hopsale.streaming.state import BatchTable
 from hopsale.streaming.topology import SalesTopology, tagged_logs
 
@@ -359,8 +361,21 @@ def heap_state_store(spark):
     spark.conf.set(STATE_STORE, ROCKSDB)
 
 
+def _texts(spark, data):
+    return stream_jobs.stream_result_log(spark, data).select("key", "value")
+
+
+def _after_history(spark, data):
+    orders, users, items = (spark.read.parquet(f"{data}/{name}_log.parquet") for name in ("order", "user", "item"))
+    orders.where("offset >= 150").write.parquet(f"{data}/new")
+    job = SalesAfterHistory(spark, f"{data}/run", orders.where("offset < 150"), users, items)
+    job.run(log_stream(spark, f"{data}/new"))
+    return job.current()
+
+
 ANY_SESSION = [
     (stream_jobs.stream_orders_once, lambda spark, data: spark.read.parquet(f"{data}/order_log.parquet")),
+    (stream_jobs.stream_item_window_updates, log_jobs.item_hopping_quantity),
 ]
 
 
