@@ -378,6 +378,7 @@ ANY_SESSION = [
     (stream_jobs.stream_item_window_updates, log_jobs.item_hopping_quantity),
     (_texts, lambda spark, data: result_records(log_jobs.windowed_sales(spark, data)).select("key", "value")),
     (_after_history, log_jobs.windowed_sales_asof),
+    (stream_jobs.stream_windowed_sales, log_jobs.windowed_sales),
 ]
 
 
