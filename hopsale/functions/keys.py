@@ -18,18 +18,12 @@ _TWO_32 = 4294967296
 
 def java_string_hash(text: Column) -> Column:
     """Java ``String.hashCode`` of a string column as int (null for null)."""
-    hexed = F.hex(F.encode(text, "UTF-16BE"))
-    units = (F.length(hexed) / 4).cast("int")
-    unsigned = F.when(units == 0, F.lit(0).cast("long")).otherwise(
-        F.aggregate(
-            F.sequence(F.lit(0), units - 1),
-            F.lit(0).cast("long"),
-            lambda acc, i: (acc * 31 + F.conv(hexed.substr(i * 4 + 1, F.lit(4)), 16, 10)
-                            .cast("long")) % _TWO_32,
-        )
-    )
-    signed = F.when(unsigned >= 2147483648, unsigned - _TWO_32).otherwise(unsigned)
-    return F.when(text.isNotNull(), signed.cast("int"))
+    # An argument of the fold is computed once per text, one used inside it once per unit.
+    units = F.regexp_extract_all(F.hex(F.encode(text, "UTF-16BE")), F.lit("(.{4})"), F.lit(1))
+    return F.aggregate(
+        units, F.lit(0).cast("long"),
+        lambda h, unit: (h * 31 + F.conv(unit, 16, 10).cast("long")) % _TWO_32,
+        lambda h: F.when(h >= 2147483648, h - _TWO_32).otherwise(h).cast("int"))
 
 
 def partition_for(hash_col: Column, num_partitions: int) -> Column:

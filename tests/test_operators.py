@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +40,14 @@ def test_java_string_hash(spark):
     assert [n for n in ("Jack", "Lucy", "iphone") if got[n][1] != 1] == []
 
 
+def test_java_string_hash_takes_time_in_proportion_to_the_length(spark):
+    text = "ab" * 60_000
+    df = spark.createDataFrame([(text,)], "k string").select(java_string_hash(F.col("k")).alias("h"))
+    began = time.monotonic()
+    assert df.first().h == java_hash(text)
+    assert time.monotonic() - began < 10
+
+
 @pytest.mark.parametrize("size,slide,chunk", [(3600, 5, 3600), (20, 5, 10), (17, 5, 40),
                                               (10, 10, 10), (30, 4, 8)])
 def test_hopping_sums_equal_expansion(spark, size, slide, chunk):
