@@ -18,9 +18,9 @@ Scale properties:
   event's span of window starts is cut at chunk boundaries, so each
   (key, chunk) group is self-contained: no carry-in from earlier chunks and no
   task ever holds more than one chunk of one key's change points;
-* change points are pre-aggregated per (key, chunk, time) with map-side
-  partial aggregation, so a hot key costs no more than its distinct window
-  boundaries;
+* events are summed per (key, slide) before they become change points. A hot
+  key's slides are dealt out over all tasks, and its chunks hold no more than
+  its distinct window boundaries;
 * the final expansion is a narrow ``explode`` of each run of equal sums into
   output rows; runs can be repartitioned (e.g. by category and chunk) before
   that expansion so that window-level rows never cross the network.
@@ -32,6 +32,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HOUR_MS = 3_600_000
+# A task sorts or hashes all rows of its partition, so few partitions take much memory each.
+LEAST_PARTITIONS = 96
 
 
 def _floor_to(x: Column, step: int) -> Column:
@@ -48,10 +50,11 @@ def window_span(t: Column, size_ms: int, slide_ms: int) -> tuple[Column, Column]
 def change_points(facts: DataFrame, key: str, t: Column, q: Column,
                   size_ms: int, slide_ms: int, chunk_ms: int = HOUR_MS,
                   open_from: Column | None = None) -> DataFrame:
-    """Per-event change points ``(key, chunk, at, dq, dn)``, pre-aggregated.
+    """Change points ``(key, chunk, at, dq, dn)``, one row for each instant.
 
-    The span ``[first, last + slide)`` of an event's window starts is cut at
-    multiples of ``chunk_ms``; every piece adds ``+q`` (and one live event) at
+    Events of one key and slide are summed first, in one task for each slide, however
+    busy the key is. The span ``[first, last + slide)`` of their window starts is cut at
+    multiples of ``chunk_ms``; every piece adds its sum (and its live events) at
     its start and removes them at its end, inside its own chunk. With
     ``open_from`` (a window start per event, e.g. the first window still open
     when a late event arrived) the event only counts in windows starting at or
@@ -65,18 +68,19 @@ def change_points(facts: DataFrame, key: str, t: Column, q: Column,
                         q.cast("long").alias("_q"))
     if open_from is not None:
         base = base.where(F.col("_first") < F.col("_end"))
+    base = (dealt_out(base, key, "_end").groupBy(key, "_first", "_end")
+            .agg(F.sum("_q").alias("_q"), F.count(F.lit(1)).alias("_n")))
     chunk = F.explode(F.sequence(_floor_to(F.col("_first"), chunk_ms),
                                  _floor_to(F.col("_end") - slide_ms, chunk_ms),
                                  F.lit(chunk_ms).cast("long")))
-    pieces = base.select(key, "_first", "_end", "_q", chunk.alias("chunk"))
+    pieces = base.select(key, "_first", "_end", "_q", "_n", chunk.alias("chunk"))
     lo = F.greatest(F.col("_first"), F.col("chunk"))
     hi = F.least(F.col("_end"), F.col("chunk") + chunk_ms)
-    one = F.lit(1).cast("long")
     points = F.array(
-        F.struct(lo.alias("at"), F.col("_q").alias("dq"), one.alias("dn")),
-        F.struct(hi.alias("at"), (-F.col("_q")).alias("dq"), (-one).alias("dn")),
+        F.struct(lo.alias("at"), F.col("_q").alias("dq"), F.col("_n").alias("dn")),
+        F.struct(hi.alias("at"), (-F.col("_q")).alias("dq"), (-F.col("_n")).alias("dn")),
     )
-    return (pieces.select(key, "chunk", F.inline(points))
+    return (dealt_out(pieces.select(key, "chunk", F.inline(points)), key, "chunk")
             .groupBy(key, "chunk", "at")
             .agg(F.sum("dq").alias("dq"), F.sum("dn").alias("dn")))
 
@@ -91,7 +95,7 @@ def segments(points: DataFrame, key: str) -> DataFrame:
     """
     w = Window.partitionBy(key, "chunk").orderBy("at")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = points.select(
+    runs = dealt_out(points, key, "chunk").select(
         F.col(key), "chunk",
         F.col("at").alias("seg_start"),
         F.lead("at").over(w).alias("seg_end"),
@@ -101,14 +105,15 @@ def segments(points: DataFrame, key: str) -> DataFrame:
     return runs.where(F.col("live") > 0)
 
 
-def dealt_out(runs: DataFrame, *keys: str) -> DataFrame:
-    """Repartition runs that are about to be expanded, over all shuffle partitions.
+def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Repartition rows over all shuffle partitions, ``LEAST_PARTITIONS`` at least.
 
     Adaptive execution merges partitions with few bytes. Runs are small before they are
     expanded, so that would leave hundreds of times as many rows to a few tasks. It keeps
     to a number of partitions that is given.
     """
-    return runs.repartition(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    given = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(given, LEAST_PARTITIONS), *keys)
 
 
 def explode_segments(runs: DataFrame, slide_ms: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hopsale import schemas
 from hopsale.functions.keys import java_string_hash, partition_for
-from hopsale.operators import changelog, sales
+from hopsale.operators import changelog, hopping, sales
 from hopsale.session import run_folder, table_path
 from hopsale.sources import logs, publish
 
@@ -29,7 +29,10 @@ def _log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def orders(spark, data_dir) -> DataFrame:
-    return logs.decode_orders(_log(spark, data_dir, "order_log"))
+    """Decoded orders, dealt out by record first: a log of few files is decoded by all tasks,
+    and copies of a record meet without another shuffle."""
+    log = hopping.dealt_out(_log(spark, data_dir, "order_log"), "topic", "partition", "offset")
+    return logs.decode_orders(log)
 
 
 def user_changes(spark, data_dir) -> DataFrame:
