@@ -9,7 +9,7 @@ from hopsale.plans import log_jobs
 from tests.test_streaming import _logs
 
 
-@pytest.mark.parametrize("job", [log_jobs.item_hopping_quantity, log_jobs.windowed_sales])
+@pytest.mark.parametrize("job", [log_jobs.item_hopping_quantity, log_jobs.windowed_sales, log_jobs.windowed_sales_asof])
 def test_few_shuffle_partitions_do_not_make_large_tasks(spark, tmp_path, job):
     for name, log in zip(("order", "user", "item"), _logs(spark), strict=True):
         log.write.parquet(f"{tmp_path}/{name}_log.parquet")
