@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hopsale.functions.keys import java_string_hash, partition_for
 from hopsale.functions.render import result_records
-from hopsale.operators import changelog, hopping, sales
+from hopsale.operators import changelog, hopping, ranking, sales
 from hopsale.sources import publish
 
 
@@ -280,3 +280,29 @@ def test_ranking_with_slides_that_do_not_divide_the_span(spark, size, slide):
             want.add((r.window_start, r.category, r.item_name, r.quantity, rank))
     assert {(r.window_start, r.category, r.item_name, r.quantity, r.rank)
             for r in got.collect()} == want
+
+
+@pytest.mark.parametrize("top_n", [None, 3])
+def test_ranking_runs_equals_ranking_their_windows(spark, top_n):
+    rnd, rows = random.Random(3), []
+    for item in ["a", "B", "é", "\U0001F600", "z", "名"]:
+        for group in ("x", None):
+            at = 0
+            while at < 60:
+                end = min(60, at + 5 * rnd.randint(1, 6))
+                total = rnd.choice([1.0, 2.0, -0.0, 0.0, float("nan"), float("inf"), None])
+                rows += [(item, group, at, end, total)] if rnd.random() < 0.8 else []
+                at = end
+    runs = spark.createDataFrame(rows, "item_name string, g string, seg_start long, seg_end long, total double")
+    got = ranking.rank_runs(runs, ["g"], 5, top_n)
+    want = ranking.rank_by_revenue(hopping.explode_segments(runs, 5), ["g", "window_start"], top_n)
+    columns = ["item_name", "g", "window_start", F.col("total").cast("string"), "rank"]
+    assert sorted(map(str, got.select(*columns).collect())) == sorted(map(str, want.select(*columns).collect()))
+
+
+def test_ranking_does_not_sort_windows(spark):
+    """Sorting a row for each window takes most of the time, as an order falls in 720 of them."""
+    facts = spark.createDataFrame([("i", 0, 1)], "item_name string, t long, quantity int")
+    items = spark.createDataFrame([("i", "c", 1.0)], "item_name string, category string, price double")
+    plan = sales.ranked_window_sales(facts, items, None)._jdf.queryExecution().executedPlan().toString()
+    assert "row_number" not in plan
