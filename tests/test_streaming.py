@@ -332,6 +332,28 @@ def test_only_orders_revise_windows(spark, scratch_dir):
     assert topo.current("leaderboard").count() == len(got)
 
 
+def test_windows_are_stored_as_runs(spark, scratch_dir):
+    """An order falls in 720 windows; made-up orders, of which the later ones split runs."""
+    users = _frame(spark, [("u", {"userName": "u", "age": 20}, 0, 0, T0)], "users")
+    items = _frame(spark, [(i, {"itemName": i, "category": "c", "price": 2.0}, 0, n, T0) for n, i in enumerate("ij")], "items")
+
+    def orders(*rows):
+        return _tag(_frame(spark, [("u", {"userName": "u", "itemName": i, "transactionTs": t, "quantity": 1}, 0, off, t)
+                                   for off, i, t in rows], "orders"), "order")
+
+    batches = (orders((0, "i", T0), (1, "j", T0)).unionByName(_tag(users, "user")).unionByName(_tag(items, "item")),
+               orders((2, "i", T0 + HOUR // 2)))
+    for revise in (False, True):
+        topo = SalesTopology(spark, f"{scratch_dir}/runs-{revise}", ("quantities", "sales", "leaderboard"), orders_revise=revise)
+        for at, batch in enumerate(batches):
+            topo.process(batch, at)
+        assert topo.tables["sales"].read_batches([0]).count() <= 4
+        sold = topo.current("sales")
+        assert sold.count() == 720 + 720 + 360
+        _same(sold, topo.current("leaderboard").drop("rank"))
+        _same(sold.select("item_name", "window_start", "window_end", "quantity"), topo.current("quantities"))
+
+
 def test_report_comes_on_every_tick_without_new_records(spark, scratch_dir):
     """Made-up purchases of the last minutes; after them, nothing arrives."""
     now, folder = int(time.time() * 1000), f"{scratch_dir}/idle-logs"
